@@ -7,6 +7,7 @@ with NumPy, so the answer is the global optimum rather than a local one.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import sys
 
@@ -24,6 +25,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_POINTS = 14
 
 
+@functools.lru_cache(maxsize=32)
+def _labellings(n: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every labelling of n points with the first fixed to 0, as labels, a
+    (labellings * k, n) membership matrix and the group sizes."""
+    tails = np.array(list(itertools.product(range(k), repeat=n - 1)), dtype=np.int8).reshape(-1, n - 1)
+    labels = np.hstack([np.zeros((len(tails), 1), dtype=np.int8), tails])
+    member = labels[:, None, :] == np.arange(k)[None, :, None]
+    counts = member.sum(axis=2)
+    return labels, member.reshape(-1, n).astype(float), counts
+
+
 def best_labels(points: np.ndarray, k: int) -> np.ndarray | None:
     """Labels 0..k-1 minimising the total squared distance to the group means.
 
@@ -36,11 +48,8 @@ def best_labels(points: np.ndarray, k: int) -> np.ndarray | None:
     if n > MAX_POINTS:
         raise ValueError(f"exact split supports at most {MAX_POINTS} points per group, got {n}")
     # The first point always takes label 0; that removes one symmetric copy.
-    tails = np.array(list(itertools.product(range(k), repeat=n - 1)), dtype=np.int8).reshape(-1, n - 1)
-    labels = np.hstack([np.zeros((len(tails), 1), dtype=np.int8), tails])
-    member = labels[:, :, None] == np.arange(k)[None, None, :]
-    counts = member.sum(axis=1)
-    sums = np.einsum("lnk,nd->lkd", member.astype(float), points)
+    labels, member, counts = _labellings(n, k)
+    sums = (member @ points).reshape(len(labels), k, points.shape[1])
     between = ((sums**2).sum(axis=2) / np.maximum(counts, 1)).sum(axis=1)
     sse = (points**2).sum() - between
     sse[(counts == 0).any(axis=1)] = np.inf
@@ -75,4 +84,10 @@ def split_groups(
         out[label_col] = labels
         return out
 
-    return df.select(*by, row_key, *features).groupBy(*by).applyInPandas(solve, schema)
+    rows = df.select(*by, row_key, *features)
+    if by:
+        # Spread the groups over the cluster's width: the rows are few, so
+        # adaptive execution would otherwise pack every group into one task.
+        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(width, *by)
+    return rows.groupBy(*by).applyInPandas(solve, schema)

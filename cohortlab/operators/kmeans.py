@@ -37,6 +37,8 @@ WEIGHT = "_w"
 MAX_GROUPS = 100_000
 # Largest centre table (groups times k) that is broadcast to the rows.
 MAX_BROADCAST_CENTRES = 200_000
+# Target number of distinct points per partition of the cached point table.
+POINTS_PER_PARTITION = 1_000_000
 
 GroupKey = tuple
 Centres = dict[GroupKey, list[tuple[float, ...]]]
@@ -210,7 +212,7 @@ def _pick(points: DataFrame, groups: list[str], feats: list[str], weight: Column
     ).where(F.col("_wt") > 0)
     keyed = keyed.select(*groups, "_p", (F.log(F.col("_u")) / F.col("_wt")).alias("_key"))
     rows = keyed.groupBy(*groups).agg(F.max_by("_p", "_key").alias("_p")).collect()
-    return {tuple(r[g] for g in groups): tuple(r["_p"]) for r in rows}
+    return {tuple(r[g] for g in groups): tuple(r["_p"]) for r in rows if r["_p"] is not None}
 
 
 def _cluster_means(
@@ -274,13 +276,21 @@ def fit(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        per_group = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+        per_group = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
         n_groups = per_group.count()
         if n_groups == 0:
             raise ValueError("k-means needs at least one row with every feature present")
         if n_groups > MAX_GROUPS:
             raise ValueError(f"{n_groups} groups exceed the {MAX_GROUPS} one fit may hold")
         distinct = {tuple(r[g] for g in groups): r["_n"] for r in per_group.collect()}
+        # Each step scans the cached points; size its partitions to the points,
+        # not to the shuffle width, so small fits run as few tasks.
+        wanted = max(1, -(-sum(distinct.values()) // POINTS_PER_PARTITION))
+        if wanted < points.rdd.getNumPartitions():
+            narrowed = points.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+            narrowed.count()
+            points.unpersist()
+            points = narrowed
         group_schema = T.StructType([points.schema[g] for g in groups])
         model = KMeansModel(tuple(feats), tuple(groups), group_schema, {})
         centres: Centres = {g: [] for g in distinct}

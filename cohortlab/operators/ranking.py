@@ -1,9 +1,9 @@
 """Orderings: top-k per group, global ranks and equal-count bands.
 
 A global ``row_number()`` or ``ntile()`` window has no partition key and runs in
-one task. The rank here instead range-partitions the rows on the sort key, counts
-each partition, and adds the preceding partitions' counts to each row's position
-inside its partition, so every step stays distributed.
+one task. The rank here instead cuts the rows into key ranges, counts each
+range, and adds the preceding ranges' counts to each row's position inside its
+range, so every step stays distributed.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Bits of monotonically_increasing_id() that hold the row's place in its partition.
-_POSITION_BITS = 33
-# Above this many range partitions the offsets table is joined without a broadcast hint.
-_MAX_BROADCAST_PARTITIONS = 100_000
+# Above this many key ranges the offsets table is joined without a broadcast hint.
+_MAX_BROADCAST_BUCKETS = 100_000
 
 
 def top_k(
@@ -35,36 +33,76 @@ def top_k(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank", partitions: int | None = None) -> DataFrame:
+def _sql_literal(v, type_name: str) -> str:
+    """A SQL literal of ``v`` with the key column's own type."""
+    if v is None:
+        return f"CAST(NULL AS {type_name})"
+    text = repr(v) if isinstance(v, float) else str(v)
+    return "CAST('" + text.replace("\\", "\\\\").replace("'", "\\'") + f"' AS {type_name})"
+
+
+def _bucket_sql(order: list[str], types: list[str], bounds: list[tuple]) -> str:
+    """SQL for the bucket of a row: a binary search over sorted key bounds."""
+    key = "named_struct(" + ", ".join(f"'k{i}', `{c}`" for i, c in enumerate(order)) + ")"
+
+    def bound(b: tuple) -> str:
+        return "named_struct(" + ", ".join(
+            f"'k{i}', {_sql_literal(v, t)}" for i, (v, t) in enumerate(zip(b, types))
+        ) + ")"
+
+    def tree(lo: int, hi: int) -> str:
+        if lo == hi:
+            return str(lo)
+        mid = (lo + hi) // 2
+        return f"CASE WHEN {key} < {bound(bounds[mid])} THEN {tree(lo, mid)} ELSE {tree(mid + 1, hi)} END"
+
+    return tree(0, len(bounds))
+
+
+def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank", rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add each row's 0-based position in the total order ``order``.
 
-    ``order`` must be a unique key (ascending) so the ranks are repeatable. Runs a
-    sampling job, a range shuffle and one count job; the partition counts (one
-    row per range partition) are the only thing that reaches the driver.
+    ``order`` must be a unique key (ascending, nulls first) so ranks repeat.
+    Rows are cut into key ranges of about ``rows_per_bucket`` rows at bounds
+    taken from a sample, fixed as literals in the plan so every recomputation
+    buckets alike. Each bucket is numbered with a window partitioned by bucket,
+    and the counts of the buckets before it are added. Only the sample and one
+    count per bucket reach the driver.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+    total = df.count()
+    buckets = max(1, min(-(-total // max(rows_per_bucket, 1)), 100_000))
+    bounds: list[tuple] = []
+    if buckets > 1:
+        per_bucket_sample = 20
+        fraction = min(1.0, buckets * per_bucket_sample / total)
+        sample = sorted(
+            (tuple(r) for r in df.select(*order).sample(fraction=fraction, seed=17).collect()),
+            key=lambda t: tuple((v is not None, v) for v in t),
+        )
+        step = len(sample) / buckets
+        picked = [sample[int(step * i)] for i in range(1, buckets) if int(step * i) < len(sample)]
+        bounds = sorted(set(picked), key=lambda t: tuple((v is not None, v) for v in t))
+    types = [df.schema[c].dataType.simpleString() for c in order]
+    bucket = F.expr(_bucket_sql(order, types, bounds)) if bounds else F.lit(0)
+    bucketed = df.withColumn("_bucket", bucket)
+    counts = sorted(
+        (r["_bucket"], r["cnt"]) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("cnt")).collect()
     )
-    counts = sorted((r["_part"], r["cnt"]) for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("cnt")).collect())
     offsets, running = [], 0
-    for part, cnt in counts:
-        offsets.append((part, running))
+    for b, cnt in counts:
+        offsets.append((b, running))
         running += cnt
     table = spark.createDataFrame(offsets, T.StructType([
-        T.StructField("_part", T.LongType(), False), T.StructField("_offset", T.LongType(), False)
+        T.StructField("_bucket", T.IntegerType(), False), T.StructField("_offset", T.LongType(), False)
     ]))
-    if len(offsets) <= _MAX_BROADCAST_PARTITIONS:
+    if len(offsets) <= _MAX_BROADCAST_BUCKETS:
         table = F.broadcast(table)
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
     return (
-        ranged.join(table, "_part")
-        .withColumn(rank_col, F.col("_offset") + F.col("_pos"))
-        .drop("_mid", "_part", "_pos", "_offset")
+        bucketed.join(table, "_bucket")
+        .withColumn(rank_col, F.col("_offset") + within - F.lit(1))
+        .drop("_bucket", "_offset")
     )
 
 
@@ -83,9 +121,11 @@ def band_of_rank(rank: Column, total: Column | int, bands: int) -> Column:
     return F.when(rank < big, in_big).otherwise(in_small).cast("int")
 
 
-def equal_count_bands(df: DataFrame, order: list[str], bands: int = 3, band_col: str = "band") -> DataFrame:
+def equal_count_bands(
+    df: DataFrame, order: list[str], bands: int = 3, band_col: str = "band", rows_per_bucket: int = 1_000_000
+) -> DataFrame:
     """Cut rows, ordered by the unique key ``order``, into near-equal bands."""
-    ranked = global_rank(df, order, "_rank")
+    ranked = global_rank(df, order, "_rank", rows_per_bucket)
     total = df.count()
     return ranked.withColumn(band_col, band_of_rank(F.col("_rank"), total, bands)).drop("_rank")
 

@@ -31,8 +31,9 @@ def stream(spark: SparkSession, folder: str, name: str, max_files: int | None =
     New Parquet files named ``<name>.parquet`` or ``<name>-*.parquet`` that land
     in ``folder`` later are picked up as further micro-batches.
     """
-    schema = load(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

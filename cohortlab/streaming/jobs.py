@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.operators import kmeans
 from cohortlab.operators.latest import latest_versions
-from cohortlab.operators.ranking import top_k
 from cohortlab.plans import cohorts, facilitators, heights, players, starters
 from cohortlab.session import run_folder
 from cohortlab.sources import exports
@@ -137,7 +136,7 @@ def top_scorers_stream(
 
     def reduce(batch: DataFrame) -> DataFrame:
         cands = facilitators.candidates(batch).select(*_TOP_COLS)
-        return facilitators.top_scorers(cands, ["team", "season"], n).drop("scoring_rank")
+        return facilitators.top_scorers(cands, ["team", "season"], n).withColumnRenamed("scoring_rank", "_batch_rank")
 
     return _append_batches(rows, table, checkpoint, reduce, available_now)
 
@@ -145,10 +144,11 @@ def top_scorers_stream(
 def current_top_scorers(spark: SparkSession, table: str, n: int = facilitators.TOP_N) -> DataFrame:
     """Top n per (team, season) over all appended batches.
 
-    A group's top n is within the union of each batch's top n; rows of a
-    replayed batch are exact copies and collapse.
+    A group's top n is within the union of each batch's top n. Rows carry their
+    batch id and rank within the batch, so a replayed batch collapses onto its
+    first write while copies delivered in the feed itself stay separate rows.
     """
-    seen = spark.read.parquet(table).drop(BATCH).distinct()
+    seen = spark.read.parquet(table).distinct().drop(BATCH, "_batch_rank")
     top = facilitators.top_scorers(seen, ["team", "season"], n)
     return top.select(
         "team", "season", F.col("scoring_rank").cast("int"), "player_id", "player_name", "ppg", "usg_pct", "apg"
