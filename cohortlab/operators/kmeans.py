@@ -254,15 +254,21 @@ def fit(
     seed: int = 42,
     max_iter: int = 300,
     tol: float = 1e-9,
+    init: str = "k-means||",
 ) -> KMeansModel:
     """Fit k-means to the rows of ``df`` (rows with a null feature are skipped).
 
-    Seeds with k-means++ (D-squared sampling, hashed so the draw does not depend
-    on partitioning), then repeats Lloyd steps until no centre moves by more than
-    ``tol`` relative to its size. An empty cluster is reseeded with the point
-    farthest from its own centre. ``max_iter`` only guards against runaway loops;
-    fits normally converge long before it.
+    Ungrouped fits with ``init="k-means||"`` start from MLlib's k-means on the
+    weighted points (k-means|| seeding and Lloyd steps run as light RDD
+    aggregations); ``init="k-means++"`` and every grouped fit seed with k-means++
+    (D-squared sampling, hashed so the draw does not depend on partitioning).
+    Either way the fit then repeats Lloyd steps as DataFrame aggregations until
+    no centre moves by more than ``tol`` relative to its size, so the result is
+    a true fixed point. An empty cluster is reseeded with the point farthest
+    from its own centre. ``max_iter`` only guards against runaway loops.
     """
+    if init not in ("k-means||", "k-means++"):
+        raise ValueError("init must be 'k-means||' or 'k-means++'")
     if k < 1:
         raise ValueError("k must be at least 1")
     feats = list(features)
@@ -295,8 +301,10 @@ def fit(
         model = KMeansModel(tuple(feats), tuple(groups), group_schema, {})
         centres: Centres = {g: [] for g in distinct}
 
+        if not groups and init == "k-means||":
+            centres = {(): _mllib_centres(points, feats, k, seed, max_iter)}
         # k-means++ seeding, one aggregation per centre.
-        for step in range(k):
+        for step in range(k if groups or init == "k-means++" else 0):
             if step == 0:
                 weight = F.col(WEIGHT).cast("double")
                 attached = points
@@ -359,6 +367,18 @@ def fit(
         points.unpersist()
 
 
+def _mllib_centres(points: DataFrame, feats: list[str], k: int, seed: int, max_iter: int) -> list[tuple[float, ...]]:
+    """Centres of MLlib's seeded k-means on the weighted points, run with zero tolerance."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    vectors = VectorAssembler(inputCols=feats, outputCol="_features").transform(
+        points.withColumn("_wd", F.col(WEIGHT).cast("double"))
+    )
+    est = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", weightCol="_wd")
+    return [tuple(float(v) for v in c) for c in est.fit(vectors).clusterCenters()]
+
+
 def fit_mllib(
     df: DataFrame,
     features: list[str] | tuple[str, ...],

@@ -35,10 +35,10 @@ def test_starter_fit_is_a_fixed_point(spark, small):
     assert sum(model.sizes[()]) == starters_df.count()
 
 
-def test_fit_ignores_partitioning(spark, small):
-    box = load(spark, small, "box_scores")
-    a = starters.fit_archetypes(box, 3)
-    b = starters.fit_archetypes(box.repartition(3), 3)
+def test_kmeans_plus_plus_fit_ignores_partitioning(spark, small):
+    box = starters.complete_starter_lines(load(spark, small, "box_scores"))
+    a = kmeans.fit(box, starters.FEATURES, 3, init="k-means++")
+    b = kmeans.fit(box.repartition(3), starters.FEATURES, 3, init="k-means++")
     for x, y in zip(a.centres[()], b.centres[()]):
         assert x == pytest.approx(y, rel=1e-9)
 
@@ -50,7 +50,7 @@ def test_grouped_fit_matches_separate_fits(spark):
     grouped = kmeans.fit(df, ["x", "y"], 3, group_by=["g"], seed=5)
     assert kmeans.check_fixed_point(grouped, df)
     for g in range(3):
-        alone = kmeans.fit(df.where(F.col("g") == g), ["x", "y"], 3, seed=5)
+        alone = kmeans.fit(df.where(F.col("g") == g), ["x", "y"], 3, seed=5, init="k-means++")
         got = sorted(grouped.centres[(g,)])
         want = sorted(alone.centres[()])
         for a, b in zip(got, want):
@@ -59,9 +59,17 @@ def test_grouped_fit_matches_separate_fits(spark):
 
 def test_fewer_distinct_points_than_k(spark):
     df = spark.createDataFrame([(1.0, 1.0)] * 5 + [(4.0, 5.0)] * 2, "x double, y double")
-    model = kmeans.fit(df, ["x", "y"], 3)
-    assert sorted(model.centres[()]) == [(1.0, 1.0), (4.0, 5.0)]
-    assert sorted(model.sizes[()]) == [2, 5]
+    for init in ("k-means||", "k-means++"):
+        model = kmeans.fit(df, ["x", "y"], 3, init=init)
+        assert sorted(model.centres[()]) == [(1.0, 1.0), (4.0, 5.0)]
+        assert sorted(model.sizes[()]) == [2, 5]
+
+
+def test_both_seedings_reach_fixed_points(spark, small):
+    box = starters.complete_starter_lines(load(spark, small, "box_scores"))
+    for init in ("k-means||", "k-means++"):
+        model = kmeans.fit(box, starters.FEATURES, 3, init=init)
+        assert model.converged and kmeans.check_fixed_point(model, box)
 
 
 def test_empty_input_is_an_error(spark):
