@@ -7,7 +7,6 @@ with NumPy, so the answer is the global optimum rather than a local one.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import sys
 
@@ -25,15 +24,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_POINTS = 14
 
 
-@functools.lru_cache(maxsize=32)
+# Labellings already built in this worker, by (n, k).
+_LABELLINGS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+
 def _labellings(n: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every labelling of n points with the first fixed to 0, as labels, a
     (labellings * k, n) membership matrix and the group sizes."""
+    if (n, k) in _LABELLINGS:
+        return _LABELLINGS[(n, k)]
     tails = np.array(list(itertools.product(range(k), repeat=n - 1)), dtype=np.int8).reshape(-1, n - 1)
     labels = np.hstack([np.zeros((len(tails), 1), dtype=np.int8), tails])
     member = labels[:, None, :] == np.arange(k)[None, :, None]
     counts = member.sum(axis=2)
-    return labels, member.reshape(-1, n).astype(float), counts
+    _LABELLINGS[(n, k)] = (labels, member.reshape(-1, n).astype(float), counts)
+    return _LABELLINGS[(n, k)]
 
 
 def best_labels(points: np.ndarray, k: int) -> np.ndarray | None:
