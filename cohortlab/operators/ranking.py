@@ -60,7 +60,14 @@ def _bucket_sql(order: list[str], types: list[str], bounds: list[tuple]) -> str:
 
 
 def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank", rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Add each row's 0-based position in the total order ``order``.
+    """Add each row's 0-based position in the total order ``order``; see :func:`ranked`."""
+    return ranked(df, order, rank_col, rows_per_bucket)[0]
+
+
+def ranked(
+    df: DataFrame, order: list[str], rank_col: str = "_rank", rows_per_bucket: int = 1_000_000
+) -> tuple[DataFrame, int]:
+    """Each row's 0-based position in the total order ``order``, and the row count.
 
     ``order`` must be a unique key (ascending, nulls first) so ranks repeat.
     Rows are cut into key ranges of about ``rows_per_bucket`` rows at bounds
@@ -99,11 +106,12 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank", rows_p
     if len(offsets) <= _MAX_BROADCAST_BUCKETS:
         table = F.broadcast(table)
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
-    return (
+    out = (
         bucketed.join(table, "_bucket")
         .withColumn(rank_col, F.col("_offset") + within - F.lit(1))
         .drop("_bucket", "_offset")
     )
+    return out, running
 
 
 def band_of_rank(rank: Column, total: Column | int, bands: int) -> Column:
@@ -125,9 +133,8 @@ def equal_count_bands(
     df: DataFrame, order: list[str], bands: int = 3, band_col: str = "band", rows_per_bucket: int = 1_000_000
 ) -> DataFrame:
     """Cut rows, ordered by the unique key ``order``, into near-equal bands."""
-    ranked = global_rank(df, order, "_rank", rows_per_bucket)
-    total = df.count()
-    return ranked.withColumn(band_col, band_of_rank(F.col("_rank"), total, bands)).drop("_rank")
+    numbered, total = ranked(df, order, "_rank", rows_per_bucket)
+    return numbered.withColumn(band_col, band_of_rank(F.col("_rank"), total, bands)).drop("_rank")
 
 
 def approx_bands(

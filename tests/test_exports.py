@@ -82,3 +82,22 @@ def test_season_stats_blanks_become_zero(spark):
     raw = _raw(spark, "seasons_stats/", [header, ",".join(fields)])
     r = exports.season_stat_lines(raw).first()
     assert r.season == 2017 and r.player_name == "Pat" and r.ast_pct == 12.5 and r.usg_pct == 0.0 and r.fg_pct == 0.0
+
+
+def test_export_files_read_as_numbered_lines(spark, tmp_path):
+    from cohortlab.sources.files import read_export_lines, write_result
+
+    base = tmp_path / "exports"
+    (base / "all_seasons").mkdir(parents=True)
+    (base / "all_seasons" / "part-0.csv").write_text('h,name,t,a,height\r\n0,"Ann, B",X,1,190.5\r\n1,Cy,Y,2,201\n')
+    lines = read_export_lines(spark, str(base))
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("all_seasons/part-0.csv", 1, "h,name,t,a,height"),
+        ("all_seasons/part-0.csv", 2, '0,"Ann, B",X,1,190.5'),
+        ("all_seasons/part-0.csv", 3, "1,Cy,Y,2,201"),
+    ]
+    heights = exports.height_lines(lines)
+    assert sorted((r.player_name, r.height) for r in heights.collect()) == [("Ann, B", 190.5), ("Cy", 201.0)]
+    write_result(heights, str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
