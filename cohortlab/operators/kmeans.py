@@ -254,18 +254,20 @@ def fit(
     seed: int = 42,
     max_iter: int = 300,
     tol: float = 1e-9,
-    init: str = "k-means||",
+    init: str = "k-means++",
 ) -> KMeansModel:
     """Fit k-means to the rows of ``df`` (rows with a null feature are skipped).
 
-    Ungrouped fits with ``init="k-means||"`` start from MLlib's k-means on the
-    weighted points (k-means|| seeding and Lloyd steps run as light RDD
-    aggregations); ``init="k-means++"`` and every grouped fit seed with k-means++
-    (D-squared sampling, hashed so the draw does not depend on partitioning).
-    Either way the fit then repeats Lloyd steps as DataFrame aggregations until
-    no centre moves by more than ``tol`` relative to its size, so the result is
-    a true fixed point. An empty cluster is reseeded with the point farthest
-    from its own centre. ``max_iter`` only guards against runaway loops.
+    The default ``init="k-means++"`` seeds by D-squared sampling with draws
+    hashed from the points, so the same data gives the same fit however it is
+    partitioned or ordered, and separate jobs that refit agree with each other.
+    Ungrouped fits may instead pass ``init="k-means||"`` to start from MLlib's
+    k-means on the weighted points (cheaper RDD iterations, but its sampling
+    follows row order, which can change between runs). Either way the fit then
+    repeats Lloyd steps as DataFrame aggregations until no centre moves by more
+    than ``tol`` relative to its size, so the result is a true fixed point. An
+    empty cluster is reseeded with the point farthest from its own centre.
+    ``max_iter`` only guards against runaway loops.
     """
     if init not in ("k-means||", "k-means++"):
         raise ValueError("init must be 'k-means||' or 'k-means++'")

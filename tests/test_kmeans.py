@@ -35,10 +35,10 @@ def test_starter_fit_is_a_fixed_point(spark, small):
     assert sum(model.sizes[()]) == starters_df.count()
 
 
-def test_kmeans_plus_plus_fit_ignores_partitioning(spark, small):
+def test_default_fit_ignores_partitioning(spark, small):
     box = starters.complete_starter_lines(load(spark, small, "box_scores"))
-    a = kmeans.fit(box, starters.FEATURES, 3, init="k-means++")
-    b = kmeans.fit(box.repartition(3), starters.FEATURES, 3, init="k-means++")
+    a = kmeans.fit(box, starters.FEATURES, 3)
+    b = kmeans.fit(box.repartition(3), starters.FEATURES, 3)
     for x, y in zip(a.centres[()], b.centres[()]):
         assert x == pytest.approx(y, rel=1e-9)
 
