@@ -51,3 +51,11 @@ def harmonic_mean(a: Column, b: Column) -> Column:
 def gap(col: Column, anchor: Column) -> Column:
     """Absolute distance of a value from an anchor."""
     return F.abs(col - anchor)
+
+
+def sql_literal(v, type_name: str) -> str:
+    """SQL text of ``v`` as a literal of the given Spark SQL type."""
+    if v is None:
+        return f"CAST(NULL AS {type_name})"
+    text = repr(v) if isinstance(v, float) else str(v)
+    return "CAST('" + text.replace("\\", "\\\\").replace("'", "\\'") + f"' AS {type_name})"

@@ -28,18 +28,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import all_present
+from cohortlab.functions.columns import all_present, sql_literal
 
 log = logging.getLogger(__name__)
 
 WEIGHT = "_w"
 # Most groups one fit may hold; their centres travel through the driver.
 MAX_GROUPS = 100_000
+# Up to this many groups, per-group centres are written into the plan as a map
+# literal looked up by group key; more groups are joined as a table.
+MAX_LITERAL_GROUPS = 64
 # Largest centre table (groups times k) that is broadcast to the rows.
 MAX_BROADCAST_CENTRES = 200_000
 # Target number of distinct points per partition of the cached point table.
 POINTS_PER_PARTITION = 1_000_000
 
+_LITERAL_CENTRES = "_kv"
+
 GroupKey = tuple
 Centres = dict[GroupKey, list[tuple[float, ...]]]
 
@@ -106,6 +111,8 @@ class KMeansModel:
             return df, [[_num(v) for v in c] for c in cs], False
         spark = df.sparkSession
         k = self.k
+        if len(self.centres) <= MAX_LITERAL_GROUPS:
+            return self._attach_literal(df, k, d)
         fields = list(self.group_schema.fields) + [
             T.StructField(_centre_col(j, i), T.DoubleType(), True)
             for j in range(k)
@@ -124,9 +131,35 @@ class KMeansModel:
         refs = [[_centre_col(j, i) for i in range(d)] for j in range(k)]
         return joined, refs, True
 
+    def _attach_literal(self, df: DataFrame, k: int, d: int) -> tuple[DataFrame, list[list[str]], bool]:
+        """Per-group centres as one map literal, keyed by the group, in column ``_kv``."""
+        types = [f.dataType.simpleString() for f in self.group_schema.fields]
+        cols = list(self.group_cols)
+
+        def key_sql(values) -> str:
+            if len(cols) == 1:
+                return sql_literal(values[0], types[0])
+            return "named_struct(" + ", ".join(
+                f"'{c}', {sql_literal(v, t)}" for c, v, t in zip(cols, values, types)
+            ) + ")"
+
+        entries = []
+        for g, cs in self.centres.items():
+            flat = ["CAST(NULL AS DOUBLE)"] * (k * d)
+            for j, c in enumerate(cs):
+                flat[j * d : (j + 1) * d] = [_num(v) for v in c]
+            entries.append(f"{key_sql(g)}, array({', '.join(flat)})")
+        row_key = _name(cols[0]) if len(cols) == 1 else "named_struct(" + ", ".join(
+            f"'{c}', {_name(c)}" for c in cols
+        ) + ")"
+        lookup = f"try_element_at(map({', '.join(entries)}), {row_key})"
+        joined = df.withColumn(_LITERAL_CENTRES, F.expr(lookup))
+        refs = [[f"{_LITERAL_CENTRES}[{j * d + i}]" for i in range(d)] for j in range(k)]
+        return joined, refs, True
+
     def _drop_centres(self, df: DataFrame) -> DataFrame:
         d = len(self.features)
-        return df.drop(*[_centre_col(j, i) for j in range(self.k) for i in range(d)])
+        return df.drop(_LITERAL_CENTRES, *[_centre_col(j, i) for j in range(self.k) for i in range(d)])
 
     def assign(self, df: DataFrame, output: str = "cluster") -> DataFrame:
         """Add the number of the nearest centre; null when a feature is null.

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.functions.columns import sql_literal
+
 # Above this many key ranges the offsets table is joined without a broadcast hint.
 _MAX_BROADCAST_BUCKETS = 100_000
 
@@ -33,21 +35,13 @@ def top_k(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def _sql_literal(v, type_name: str) -> str:
-    """A SQL literal of ``v`` with the key column's own type."""
-    if v is None:
-        return f"CAST(NULL AS {type_name})"
-    text = repr(v) if isinstance(v, float) else str(v)
-    return "CAST('" + text.replace("\\", "\\\\").replace("'", "\\'") + f"' AS {type_name})"
-
-
 def _bucket_sql(order: list[str], types: list[str], bounds: list[tuple]) -> str:
     """SQL for the bucket of a row: a binary search over sorted key bounds."""
     key = "named_struct(" + ", ".join(f"'k{i}', `{c}`" for i, c in enumerate(order)) + ")"
 
     def bound(b: tuple) -> str:
         return "named_struct(" + ", ".join(
-            f"'k{i}', {_sql_literal(v, t)}" for i, (v, t) in enumerate(zip(b, types))
+            f"'k{i}', {sql_literal(v, t)}" for i, (v, t) in enumerate(zip(b, types))
         ) + ")"
 
     def tree(lo: int, hi: int) -> str:

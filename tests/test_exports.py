@@ -50,10 +50,11 @@ def test_survivors_do_not_depend_on_selected_columns(spark):
 
 
 def test_quoted_fields(spark):
-    raw = _raw(spark, "all_seasons/", ["h", '0,"q ""x"", y",T,1,201.5', '1,,T,1,'])
+    raw = _raw(spark, "all_seasons/", ["h", '0,"q ""x"", y",T,1,201.5', '1,,T,1,', '2,"",T,1,150'])
     rows = {r.line_no: r for r in exports.height_lines(raw).collect()}
     assert rows[2].player_name == 'q "x", y' and rows[2].height == 201.5
     assert rows[3].player_name is None and rows[3].height is None
+    assert rows[4].player_name == "" and rows[4].height == 150.0
 
 
 def test_roster_headers_removed_wherever_they_recur(spark):
