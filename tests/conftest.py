@@ -41,12 +41,13 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "8g")
         # Skip per-call Python stack capture; it costs JVM round trips on every call.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the configured shared folder; only a session without one gets a scratch folder.
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        configured = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
