@@ -20,8 +20,6 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import add
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -308,7 +306,6 @@ def fit(
         raise ValueError("k must be at least 1")
     feats = list(features)
     groups = list(group_by)
-    spark = df.sparkSession
     points = (
         df.where(all_present(feats))
         .select(*groups, *[F.col(f).cast("double").alias(f) for f in feats])
@@ -333,7 +330,6 @@ def fit(
             points.unpersist()
             points = narrowed
         group_schema = T.StructType([points.schema[g] for g in groups])
-        model = KMeansModel(tuple(feats), tuple(groups), group_schema, {})
         centres: Centres = {g: [] for g in distinct}
 
         if not groups and init == "k-means||":

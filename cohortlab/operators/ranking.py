@@ -86,6 +86,11 @@ def ranked(
         bounds = sorted(set(picked), key=lambda t: tuple((v is not None, v) for v in t))
     types = [df.schema[c].dataType.simpleString() for c in order]
     bucket = F.expr(_bucket_sql(order, types, bounds)) if bounds else F.lit(0)
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    if not bounds:
+        # One range: its rows are numbered directly, no offsets to add.
+        out = df.withColumn("_bucket", F.lit(0)).withColumn(rank_col, within - F.lit(1)).drop("_bucket")
+        return out, total
     bucketed = df.withColumn("_bucket", bucket)
     counts = sorted(
         (r["_bucket"], r["cnt"]) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("cnt")).collect()
@@ -99,7 +104,6 @@ def ranked(
     ]))
     if len(offsets) <= _MAX_BROADCAST_BUCKETS:
         table = F.broadcast(table)
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
     out = (
         bucketed.join(table, "_bucket")
         .withColumn(rank_col, F.col("_offset") + within - F.lit(1))
