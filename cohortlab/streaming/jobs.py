@@ -88,10 +88,34 @@ def box_score_upsert_stream(rows: DataFrame, table: str, checkpoint: str, availa
     return _append_batches(rows, table, checkpoint, reduce, available_now)
 
 
-def current_box_scores(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of every line in an upserted table."""
-    merged = spark.read.parquet(table).drop(BATCH)
-    return latest_versions(merged, players.LINE_KEY, "ingested_at")
+def current_box_scores(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """The current version of every line in an upserted table.
+
+    With ``snapshot`` (written by :func:`compact_box_scores`) only the batches
+    appended after it are merged into it; the batch-id filter reaches the
+    Parquet scan, so files of older batches are skipped.
+    """
+    return _current_with_batches(spark, table, snapshot).drop(BATCH)
+
+
+def _current_with_batches(spark: SparkSession, table: str, snapshot: str | None) -> DataFrame:
+    changes = spark.read.parquet(table)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        upto = base.agg(F.max(BATCH)).first()[0]
+        if upto is not None:
+            changes = base.unionByName(changes.where(F.col(BATCH) > F.lit(upto)))
+    return latest_versions(changes, players.LINE_KEY, "ingested_at")
+
+
+def compact_box_scores(spark: SparkSession, table: str, snapshot: str | None, output: str) -> None:
+    """Write the current table, with each row's batch id, as a new snapshot folder.
+
+    Readers then pass ``output`` as the snapshot and merge only later batches.
+    The change table and older snapshots are left in place for their owner to
+    retire.
+    """
+    _current_with_batches(spark, table, snapshot).write.mode("errorifexists").parquet(output)
 
 
 def box_score_stream_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

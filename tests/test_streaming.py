@@ -74,3 +74,18 @@ def test_ingest_equals_batch_parse(spark, small, tmp_path):
         spark, tmp_path, small, "raw_files", jobs.box_score_ingest_stream, lambda t: spark.read.parquet(t)
     )
     assert rows_of(got) == rows_of(exports.box_score_lines(load(spark, small, "raw_files")))
+
+
+def test_upsert_compaction_keeps_the_current_table(spark, small, tmp_path):
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    landing = tmp_path / "landing"
+    files = _split_table(small, "box_scores", staging, 3)
+    out = tmp_path / "out"
+    _land(files[:2], landing)
+    jobs.run(jobs.box_score_upsert_stream(stream(spark, str(landing), "box_scores"), str(out / "table"), str(out / "checkpoint")))
+    jobs.compact_box_scores(spark, str(out / "table"), None, str(out / "snapshot"))
+    _land(files[2:], landing)
+    jobs.run(jobs.box_score_upsert_stream(stream(spark, str(landing), "box_scores"), str(out / "table"), str(out / "checkpoint")))
+    got = jobs.current_box_scores(spark, str(out / "table"), snapshot=str(out / "snapshot"))
+    assert rows_of(got) == rows_of(players.box_scores_current(spark, small))
