@@ -159,17 +159,22 @@ class KMeansModel:
         d = len(self.features)
         return df.drop(_LITERAL_CENTRES, *[_centre_col(j, i) for j in range(self.k) for i in range(d)])
 
-    def assign(self, df: DataFrame, output: str = "cluster") -> DataFrame:
+    def assign(self, df: DataFrame, output: str = "cluster", distance: str | None = None) -> DataFrame:
         """Add the number of the nearest centre; null when a feature is null.
 
-        Stateless and action-free, so it also scores a streaming DataFrame.
+        With ``distance`` also add the squared distance to that centre. Stateless
+        and action-free, so it also scores a streaming DataFrame.
         """
         x = [_name(f) for f in self.features]
         joined, refs, guard = self._attach(df)
         if not refs:
-            return df.withColumn(output, F.lit(None).cast("int"))
+            out = df.withColumn(output, F.lit(None).cast("int"))
+            return out.withColumn(distance, F.lit(None).cast("double")) if distance else out
         best = nearest(x, refs, guard)
-        out = joined.withColumn(output, F.when(all_present(self.features), best.getField("c")))
+        present = all_present(self.features)
+        out = joined.withColumn(output, F.when(present, best.getField("c")))
+        if distance:
+            out = out.withColumn(distance, F.when(present, best.getField("d")))
         return self._drop_centres(out) if guard else out
 
     def centres_frame(self, spark: SparkSession) -> DataFrame:

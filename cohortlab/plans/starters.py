@@ -135,6 +135,20 @@ def archetype_position_agreement(spark: SparkSession, folder: str, k: int = 3) -
     return pair_scores(model.assign(complete_starter_lines(box)), "cluster", "start_position")
 
 
+def starter_archetype_spread(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """How tight each starter archetype is: its size, the sum of its lines'
+    squared distances to the centre (the k-means objective) and their mean.
+    """
+    box = load(spark, folder, "box_scores")
+    model = fit_archetypes(box, k)
+    scored = model.assign(complete_starter_lines(box), "cluster", "sq_distance")
+    return scored.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.sum("sq_distance").alias("within_ss"),
+        F.avg("sq_distance").alias("mean_sq_distance"),
+    )
+
+
 def starter_archetypes_by_season(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Archetypes fitted separately for every season, with their sizes."""
     box = load(spark, folder, "box_scores")

@@ -119,3 +119,20 @@ def test_facilitator_tiers_for_every_team(spark, small):
     for key, members in groups.items():
         assert len(members) == sizes[key]
         assert {m.tier for m in members} == {"Primary", "Secondary", "Tertiary"}
+
+
+def test_archetype_spread_matches_brute_force(spark, small):
+    centres = {r.cluster: tuple(r[f] for f in starters.FEATURES) for r in starters.starter_archetype_centres(spark, small).collect()}
+    spread = {r.cluster: r for r in starters.starter_archetype_spread(spark, small).collect()}
+    sums = defaultdict(float)
+    counts = defaultdict(int)
+    for r in starters.starter_rows(spark, small).collect():
+        x = [r[f] for f in starters.FEATURES]
+        d = {j: sum((a - b) ** 2 for a, b in zip(x, c)) for j, c in centres.items()}
+        j = min(d, key=lambda c: (d[c], c))
+        sums[j] += d[j]
+        counts[j] += 1
+    for j, r in spread.items():
+        assert r.size == counts[j]
+        assert r.within_ss == pytest.approx(sums[j], rel=1e-9)
+        assert r.mean_sq_distance == pytest.approx(sums[j] / counts[j], rel=1e-9)
