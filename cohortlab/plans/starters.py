@@ -157,6 +157,30 @@ def starter_archetypes_by_season(spark: SparkSession, folder: str, k: int = 3) -
     return model.centres_frame(spark).select("season", "cluster", *FEATURES, "size")
 
 
+def archetype_season_drift(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """How far each season's starter archetypes moved from the previous season's.
+
+    Archetypes are fitted per season; each centre is then scored against the
+    previous season's centres with the same grouped model keyed one season on,
+    giving its nearest previous archetype and the Euclidean distance to it.
+    Seasons without a fitted previous season are left out.
+    """
+    box = load(spark, folder, "box_scores")
+    games = load(spark, folder, "games").select("game_id", "season")
+    model = fit_archetypes(box.join(games, "game_id"), k, by=("season",))
+    previous = kmeans.KMeansModel(
+        model.features,
+        model.group_cols,
+        model.group_schema,
+        {(g[0] + 1,): cs for g, cs in model.centres.items()},
+    )
+    centres = model.centres_frame(spark).select("season", "cluster", *FEATURES)
+    scored = previous.assign(centres, "prev_cluster", "_sq")
+    return scored.where(F.col("prev_cluster").isNotNull()).select(
+        "season", "cluster", "prev_cluster", F.sqrt("_sq").alias("drift")
+    )
+
+
 def player_start_bench_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Complete starting and bench lines per player."""
     box = load(spark, folder, "box_scores")

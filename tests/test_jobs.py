@@ -136,3 +136,21 @@ def test_archetype_spread_matches_brute_force(spark, small):
         assert r.size == counts[j]
         assert r.within_ss == pytest.approx(sums[j], rel=1e-9)
         assert r.mean_sq_distance == pytest.approx(sums[j] / counts[j], rel=1e-9)
+
+
+def test_archetype_drift_matches_nearest_previous_centre(spark, small):
+    centres = defaultdict(dict)
+    for r in starters.starter_archetypes_by_season(spark, small).collect():
+        centres[r.season][r.cluster] = tuple(r[f] for f in starters.FEATURES)
+    drift = starters.archetype_season_drift(spark, small).collect()
+    expected = 0
+    for season, cs in centres.items():
+        if season - 1 in centres:
+            expected += len(cs)
+    assert len(drift) == expected
+    for r in drift:
+        here = centres[r.season][r.cluster]
+        prev = centres[r.season - 1]
+        d = {j: math.dist(here, c) for j, c in prev.items()}
+        assert r.drift == pytest.approx(min(d.values()), rel=1e-9, abs=1e-12)
+        assert d[r.prev_cluster] == pytest.approx(min(d.values()), rel=1e-9, abs=1e-12)
