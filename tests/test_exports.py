@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from cohortlab.sources import exports
 
+# Every export line in these tests is made up for the test; several are
+# deliberately malformed (short, long, or with text in number fields).
 HEADER = ",".join(["C%d" % i for i in range(28)])
 
 

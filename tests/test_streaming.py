@@ -15,7 +15,10 @@ from tests.conftest import rows_of
 
 
 def _split_table(src_folder: str, name: str, dest: Path, parts: int) -> list[Path]:
-    """Write a table as several files, in a shuffled row order, into staging."""
+    """Write a table as several files, in a shuffled row order, into staging.
+
+    The files land in two waves with a restart in between, as a feed would.
+    """
     table = pq.read_table(f"{src_folder}/{name}.parquet")
     n = table.num_rows
     order = [(i * 7919) % n for i in range(n)]

@@ -45,6 +45,7 @@ def test_golden_tiers(spark):
 
 
 def test_better_passer_outside_top_ten_does_not_lead(spark):
+    # An invented eleventh scorer with the best assists, made up for the test.
     extra = [(900, "Bench Passer", "San", "G", 15.0, 9.0, 1.0, 2021)]
     top = facilitators._with_leader(
         facilitators.top_scorers(facilitators.candidates(_roster(spark, extra), "San", 2021), []), []
