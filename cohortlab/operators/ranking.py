@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.columns import sql_literal
 
+# Most key ranges one ranking uses; the bucket expression is a binary search
+# with this many leaves, so larger inputs get larger ranges instead.
+MAX_BUCKETS = 4096
 # Above this many key ranges the offsets table is joined without a broadcast hint.
 _MAX_BROADCAST_BUCKETS = 100_000
 
@@ -72,7 +75,7 @@ def ranked(
     """
     spark = df.sparkSession
     total = df.count()
-    buckets = max(1, min(-(-total // max(rows_per_bucket, 1)), 100_000))
+    buckets = max(1, min(-(-total // max(rows_per_bucket, 1)), MAX_BUCKETS))
     bounds: list[tuple] = []
     if buckets > 1:
         per_bucket_sample = 20
