@@ -234,11 +234,12 @@ def _uniform(seed: int, step: int, cols: list[str]) -> Column:
     return bits.cast("double") / F.lit(float(1 << 52))
 
 
-def _pick(points: DataFrame, groups: list[str], feats: list[str], weight: Column, seed: int, step: int) -> dict:
-    """One point per group drawn with probability proportional to ``weight``.
+def _keyed(points: DataFrame, groups: list[str], feats: list[str], weight: Column, seed: int, step: int) -> DataFrame:
+    """Points with positive ``weight`` and an exponential sampling key.
 
-    Uses the exponential-key method: the point with the largest log(u)/weight
-    wins, which is a single aggregation with map-side partial results.
+    The point with the largest key log(u)/weight in a group is a draw with
+    probability proportional to weight (the exponential-key method), so a draw
+    is one aggregation with map-side partial results.
     """
     keyed = points.select(
         *groups,
@@ -246,7 +247,12 @@ def _pick(points: DataFrame, groups: list[str], feats: list[str], weight: Column
         weight.alias("_wt"),
         _uniform(seed, step, groups + feats).alias("_u"),
     ).where(F.col("_wt") > 0)
-    keyed = keyed.select(*groups, "_p", (F.log(F.col("_u")) / F.col("_wt")).alias("_key"))
+    return keyed.select(*groups, "_p", (F.log(F.col("_u")) / F.col("_wt")).alias("_key"))
+
+
+def _pick(points: DataFrame, groups: list[str], feats: list[str], weight: Column, seed: int, step: int) -> dict:
+    """One point per group drawn with probability proportional to ``weight``."""
+    keyed = _keyed(points, groups, feats, weight, seed, step)
     rows = keyed.groupBy(*groups).agg(F.max_by("_p", "_key").alias("_p")).collect()
     return {tuple(r[g] for g in groups): tuple(r["_p"]) for r in rows if r["_p"] is not None}
 
@@ -318,38 +324,43 @@ def fit(
         .agg(F.count(F.lit(1)).alias(WEIGHT))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    stale = None
     try:
-        per_group = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
-        n_groups = per_group.count()
-        if n_groups == 0:
+        # One pass counts each group's distinct points and draws its first
+        # k-means++ centre (probability proportional to weight).
+        first = _keyed(points, groups, feats, F.col(WEIGHT).cast("double"), seed, 0)
+        per_group = first.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("_n"), F.max_by("_p", "_key").alias("_p")
+        ).where(F.col("_n") > 0)
+        found = per_group.limit(MAX_GROUPS + 1).collect()
+        if not found:
             raise ValueError("k-means needs at least one row with every feature present")
-        if n_groups > MAX_GROUPS:
-            raise ValueError(f"{n_groups} groups exceed the {MAX_GROUPS} one fit may hold")
-        distinct = {tuple(r[g] for g in groups): r["_n"] for r in per_group.collect()}
+        if len(found) > MAX_GROUPS:
+            raise ValueError(f"more than {MAX_GROUPS} groups in one fit")
+        distinct = {tuple(r[g] for g in groups): r["_n"] for r in found}
         # Each step scans the cached points; size its partitions to the points,
-        # not to the shuffle width, so small fits run as few tasks.
+        # not to the shuffle width, so small fits run as few tasks. The first
+        # scan fills the narrowed cache from the wide one, which is then freed.
         wanted = max(1, -(-sum(distinct.values()) // POINTS_PER_PARTITION))
         if wanted < points.rdd.getNumPartitions():
-            narrowed = points.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-            narrowed.count()
-            points.unpersist()
-            points = narrowed
+            stale, points = points, points.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
         group_schema = T.StructType([points.schema[g] for g in groups])
         centres: Centres = {g: [] for g in distinct}
 
         if not groups and init == "k-means||":
             centres = {(): _mllib_centres(points, feats, k, seed, max_iter)}
-        # k-means++ seeding, one aggregation per centre.
-        for step in range(k if groups or init == "k-means++" else 0):
-            if step == 0:
-                weight = F.col(WEIGHT).cast("double")
-                attached = points
-            else:
-                model = KMeansModel(tuple(feats), tuple(groups), group_schema, centres)
-                attached, refs, guard = model._attach(points)
-                best = nearest([_name(f) for f in feats], refs, guard)
-                weight = F.col(WEIGHT) * best.getField("d")
-            picked = _pick(attached, groups, feats, weight, seed, step)
+        else:
+            for r in found:
+                centres[tuple(r[g] for g in groups)].append(tuple(r["_p"]))
+        # Further k-means++ centres, one aggregation each.
+        for step in range(1, k if groups or init == "k-means++" else 0):
+            model = KMeansModel(tuple(feats), tuple(groups), group_schema, centres)
+            attached, refs, guard = model._attach(points)
+            best = nearest([_name(f) for f in feats], refs, guard)
+            picked = _pick(attached, groups, feats, F.col(WEIGHT) * best.getField("d"), seed, step)
+            if stale is not None:
+                stale.unpersist()
+                stale = None
             if not picked:
                 break
             for g, p in picked.items():
@@ -365,6 +376,9 @@ def fit(
             best = nearest_sql([_name(f) for f in feats], refs, guard)
             assigned = attached.selectExpr(*[_name(c) for c in groups + feats + [WEIGHT]], f"{best} AS _b")
             means = _cluster_means(assigned, groups, feats, len(max(centres.values(), key=len)))
+            if stale is not None:
+                stale.unpersist()
+                stale = None
 
             empty = {g for g, cs in centres.items() if len(means.get(g, {})) < len(cs)}
             moved = False
@@ -401,6 +415,8 @@ def fit(
         return KMeansModel(tuple(feats), tuple(groups), group_schema, centres, sizes, iterations, converged)
     finally:
         points.unpersist()
+        if stale is not None:
+            stale.unpersist()
 
 
 def _mllib_centres(points: DataFrame, feats: list[str], k: int, seed: int, max_iter: int) -> list[tuple[float, ...]]:
