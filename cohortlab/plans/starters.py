@@ -216,6 +216,14 @@ def starter_archetypes(
     return spark.read.parquet(f"{out}/bench_assignments")
 
 
+def score_bench_with_saved_model(spark: SparkSession, folder: str, model_path: str, n: int = 200) -> DataFrame:
+    """Score the bench sample with a model saved by an earlier run, without refitting."""
+    model = kmeans.KMeansModel.load(spark, model_path)
+    return model.assign(sample_bench(load(spark, folder, "box_scores"), n)).select(
+        "player_id", "game_id", *FEATURES, "cluster"
+    )
+
+
 def archetype_model_round_trip(
     spark: SparkSession, folder: str, k: int = 3, n: int = 200, output: str | None = None
 ) -> DataFrame:
@@ -229,7 +237,7 @@ def archetype_model_round_trip(
     reloaded = kmeans.KMeansModel.load(spark, f"{out}/model")
     if reloaded.centres != fitted.centres:
         raise RuntimeError("reloaded centres differ from the saved ones")
-    return reloaded.assign(sample_bench(box, n)).select("player_id", "game_id", *FEATURES, "cluster")
+    return score_bench_with_saved_model(spark, folder, f"{out}/model", n)
 
 
 def starter_archetypes_from_export(

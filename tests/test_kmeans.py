@@ -111,3 +111,12 @@ def test_assign_scores_a_stream(spark, small):
     model = kmeans.KMeansModel(("x",), (), kmeans.T.StructType([]), {(): [(0.0,), (10.0,)]})
     stream = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("value").cast("double").alias("x"))
     assert model.assign(stream).isStreaming
+
+
+def test_saved_model_scores_in_a_later_call(spark, small, tmp_path):
+    box = load(spark, small, "box_scores")
+    model = starters.fit_archetypes(box, 3)
+    model.save(spark, str(tmp_path / "m"))
+    before = {r.player_id: r.cluster for r in model.assign(starters.sample_bench(box)).collect()}
+    later = starters.score_bench_with_saved_model(spark, small, str(tmp_path / "m"))
+    assert {r.player_id: r.cluster for r in later.collect()} == before
