@@ -154,3 +154,33 @@ def test_archetype_drift_matches_nearest_previous_centre(spark, small):
         d = {j: math.dist(here, c) for j, c in prev.items()}
         assert r.drift == pytest.approx(min(d.values()), rel=1e-9, abs=1e-12)
         assert d[r.prev_cluster] == pytest.approx(min(d.values()), rel=1e-9, abs=1e-12)
+
+
+def test_approximate_counts_within_stated_error(spark, medium):
+    from cohortlab.plans import players
+
+    exact = {r.cohort: r.pairs for r in cohorts.cohort_sizes(spark, medium).collect()}
+    approx = {r.cohort: r.approx_pairs for r in cohorts.approx_cohort_sizes(spark, medium).collect()}
+    assert set(exact) == set(approx)
+    for c in exact:
+        assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
+    box = load(spark, medium, "box_scores")
+    exact_team = {r.team_id: r.n for r in box.groupBy("team_id").agg(F.countDistinct("player_id").alias("n")).collect()}
+    approx_team = {r.team_id: r.approx_players for r in players.approx_distinct_players_by_team(spark, medium).collect()}
+    assert set(exact_team) == set(approx_team)
+    for t in exact_team:
+        assert abs(approx_team[t] - exact_team[t]) <= 0.05 * exact_team[t]
+
+
+def test_kept_and_rejected_lines_cover_every_line_once(spark, medium):
+    from cohortlab.sources import exports
+
+    raw = load(spark, medium, "raw_files")
+    kept = {(r.file_name, r.line_no) for r in exports.box_score_lines(raw).select("file_name", "line_no").collect()}
+    rejected = {(r.file_name, r.line_no) for r in exports.box_score_rejects(raw).select("file_name", "line_no").collect()}
+    lines = {
+        (r.file_name, r.line_no)
+        for r in raw.where(F.col("file_name").startswith("games_details/") & (F.col("line_no") != 1)).collect()
+    }
+    assert not kept & rejected
+    assert kept | rejected == lines
