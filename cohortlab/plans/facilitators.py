@@ -27,7 +27,8 @@ TIER_NAMES = ("Primary", "Secondary", "Tertiary")
 TEAM = "San"
 SEASON = 2021
 TOP_N = 10
-REFERENCE_SEED = 1000
+# Seed of the seeded randomized facilitator fit.
+MLLIB_SEED = 1000
 
 # DuckDB text of team_top_scorers over a view named roster, used as a test.
 TEAM_TOP_SCORERS_SQL = """
@@ -204,7 +205,7 @@ def facilitator_tiers_seeded(
     season: int = SEASON,
     n: int = TOP_N,
     k: int = 3,
-    seed: int = REFERENCE_SEED,
+    seed: int = MLLIB_SEED,
 ) -> DataFrame:
     """Tiers from MLlib's seeded randomized k-means instead of the optimal split.
 
