@@ -184,3 +184,13 @@ def test_kept_and_rejected_lines_cover_every_line_once(spark, medium):
     }
     assert not kept & rejected
     assert kept | rejected == lines
+
+
+def test_all_teams_tiers_match_single_team_runs(spark, small, tmp_path):
+    every = facilitators.facilitator_tiers_all_teams(spark, small).collect()
+    picked = sorted({(r.team, r.season) for r in every})[:3]
+    for i, (team, season) in enumerate(picked):
+        one = facilitators.facilitator_tiers(spark, small, team=team, season=season, output=str(tmp_path / f"t{i}"))
+        want = sorted((r.scoring_rank, r.player_id, r.tier) for r in one.collect())
+        got = sorted((r.scoring_rank, r.player_id, r.tier) for r in every if (r.team, r.season) == (team, season))
+        assert got == want
