@@ -367,24 +367,30 @@ def fit(
                 centres[g].append(p)
 
         iterations = 0
-        converged = False
         sizes: dict[GroupKey, list[int]] = {}
-        while iterations < max_iter:
+        # Groups are independent, so a converged group stays converged; later
+        # passes read only the points of groups still moving.
+        active = set(centres)
+        while active and iterations < max_iter:
             iterations += 1
-            model = KMeansModel(tuple(feats), tuple(groups), group_schema, centres)
+            model = KMeansModel(tuple(feats), tuple(groups), group_schema, {g: centres[g] for g in active})
             attached, refs, guard = model._attach(points)
+            if guard and len(active) < len(centres):
+                attached = attached.where(F.expr(f"{refs[0][0]} IS NOT NULL"))
             best = nearest_sql([_name(f) for f in feats], refs, guard)
             assigned = attached.selectExpr(*[_name(c) for c in groups + feats + [WEIGHT]], f"{best} AS _b")
-            means = _cluster_means(assigned, groups, feats, len(max(centres.values(), key=len)))
+            means = _cluster_means(assigned, groups, feats, max(len(centres[g]) for g in active))
             if stale is not None:
                 stale.unpersist()
                 stale = None
 
-            empty = {g for g, cs in centres.items() if len(means.get(g, {})) < len(cs)}
-            moved = False
-            new_centres: Centres = {}
-            for g, cs in centres.items():
+            empty = set()
+            for g in list(active):
+                cs = centres[g]
                 got = means.get(g, {})
+                if len(got) < len(cs):
+                    empty.add(g)
+                moved = False
                 updated = []
                 for j, c in enumerate(cs):
                     if j in got:
@@ -394,11 +400,11 @@ def fit(
                         updated.append(m)
                     else:
                         updated.append(c)
-                new_centres[g] = updated
-            if not empty and not moved:
-                converged = True
-                sizes = {g: [means[g][j][1] for j in range(len(cs))] for g, cs in centres.items()}
-                break
+                if g not in empty and not moved:
+                    sizes[g] = [got[j][1] for j in range(len(cs))]
+                    active.discard(g)
+                else:
+                    centres[g] = updated
             if empty:
                 # Reseed each empty cluster with the point farthest from its centre.
                 far = assigned.groupBy(*groups).agg(F.max_by(F.struct(*feats), "_b.d").alias("_p")).collect()
@@ -407,8 +413,8 @@ def fit(
                     if g not in empty:
                         continue
                     gone = [j for j in range(len(centres[g])) if j not in means.get(g, {})]
-                    new_centres[g][gone[0]] = tuple(r["_p"])
-            centres = new_centres
+                    centres[g][gone[0]] = tuple(r["_p"])
+        converged = not active
 
         if not converged:
             log.warning("k-means stopped after %d iterations without converging", iterations)

@@ -120,3 +120,17 @@ def test_saved_model_scores_in_a_later_call(spark, small, tmp_path):
     before = {r.player_id: r.cluster for r in model.assign(starters.sample_bench(box)).collect()}
     later = starters.score_bench_with_saved_model(spark, small, str(tmp_path / "m"))
     assert {r.player_id: r.cluster for r in later.collect()} == before
+
+
+def test_grouped_fit_same_through_join_and_literal_centres(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [(g, rng.gauss(g * 3 + (i % 2) * 2, 0.7), rng.gauss(i % 3, 0.4)) for g in range(5) for i in range(40)]
+    df = spark.createDataFrame(rows, "g int, x double, y double")
+    literal = kmeans.fit(df, ["x", "y"], 3, group_by=["g"], seed=2)
+    monkeypatch.setattr(kmeans, "MAX_LITERAL_GROUPS", 0)
+    joined = kmeans.fit(df, ["x", "y"], 3, group_by=["g"], seed=2)
+    assert joined.converged and literal.converged
+    for g in literal.centres:
+        for a, b in zip(literal.centres[g], joined.centres[g]):
+            assert a == pytest.approx(b, rel=1e-9)
+    assert kmeans.check_fixed_point(joined, df)
