@@ -154,27 +154,39 @@ def fit(labelled: DataFrame, vocabulary: int = 1_000, at_least: int = 5,
     return Model(known, weights, intercept)
 
 
-def _scored(model: Model | None):
+def chances(model: Model | None, texts: pa.Array) -> np.ndarray:
+    """The chance, from the whole text, that each text is toxic; 0 without a model.
+
+    A null or wordless text gets the model's base rate.
+    """
+    if model is None:
+        return np.zeros(len(texts))
+    row, word = _known(texts, model.words)
+    total = np.bincount(row, model.weights[word], len(texts)) + model.intercept
+    return 1 / (1 + np.exp(-np.clip(total, -40, 40)))
+
+
+def score(docs: DataFrame, model: Model | None) -> DataFrame:
+    """(doc_id, score) for every row of (doc_id, text)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch, "text"):
-                score = np.zeros(rows.num_rows)
-                if model is not None:
-                    row, word = _known(rows.column("text"), model.words)
-                    total = np.bincount(row, model.weights[word], rows.num_rows)
-                    score = 1 / (1 + np.exp(-np.clip(total + model.intercept, -40, 40)))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), score], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), chances(model, rows.column("text"))],
+                                                 ["doc_id", "score"])
 
-    return run
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, score double")
 
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """(doc_id, score) for every row of (doc_id, text): the chance, from the whole text, that it is toxic.
+def without_toxic(docs: DataFrame, model: Model | None, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
 
-    A null or wordless text gets the model's base rate. Without a model, for
-    want of labels, every score is 0.
-    """
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(_scored(model), "doc_id long, score double")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch, "text"):
+                yield rows.filter(pa.array(chances(model, rows.column("text")) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
