@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import components
-from cohortlab.llm.storage import sorted_runs, table, written
+from cohortlab.llm.storage import possible, sorted_runs, table, written
 from cohortlab.llm.text import BY_SPACE, mix, multipliers, row_slices, shingles, text_bytes, words
 
 #: Signature length. At similarity 0.8 an estimate from it errs by 0.05 (one standard deviation).
@@ -268,8 +268,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, tree
     groups = written(
         nodes.repartitionByRange("node", "deal").sortWithinPartitions("node", "deal")
         .mapInArrow(_candidate_groups(threshold), "group long, doc_id long").distinct(), "similar-groups")
-    texts = groups.join(source.where("doc_id is not null"), "doc_id").dropDuplicates(["group", "doc_id"]) \
-        if _repeats(described) else groups.join(source, "doc_id")
+    texts = groups.join(possible(source, groups, "doc_id"), "doc_id")
+    if _repeats(described):
+        texts = texts.dropDuplicates(["group", "doc_id"])
     links = texts.select("group", "doc_id", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
         _confirmed(size, threshold), "a long, b long")
     joined = components(links)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.session import run_folder
 
@@ -27,6 +28,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def possible(rows: DataFrame, wanted: DataFrame, key: str, megabytes: int = 1) -> DataFrame:
+    """The ``rows`` whose ``key`` is among the ``wanted`` ones, and a few others.
+
+    Put before a join of a wide table with few keys, so that other rows are not
+    shuffled. The keys are marked in bitmaps of fixed total size, which are
+    broadcast; with very many keys, more other rows pass. ``rows`` without a key
+    are left out.
+    """
+    slot = F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(megabytes << 23))
+    part, place = F.floor(slot / 32768), (slot % 32768).cast("int")
+    marks = wanted.where(F.col(key).isNotNull()).select(part.alias("_part"), place.alias("_place")).groupBy("_part").agg(
+        F.bitmap_construct_agg("_place").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.where(F.col(key).isNotNull()).withColumn("_part", part).join(F.broadcast(marks), "_part").where(
+        F.getbit(byte, place % 8) == 1).select(*rows.columns)
+
+
 def sorted_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cut a stream of batches sorted by ``key`` so that no key's rows are cut apart.
 
