@@ -10,7 +10,8 @@ as long or shorter. Lines that share a key are compared by edit distance.
 Exact copies are merged before that. Of the lines under one key only the most
 frequent one is compared with all others: near copies of one line all meet it,
 so a large group costs one comparison a line, not one a pair. Lines that it does
-not reach are then compared with the rest of their key, so no link is lost.
+not reach are then compared with the rest of their key, filed anew under all of
+their text but one small part, so no link is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import components
-from cohortlab.llm.storage import table, written
+from cohortlab.llm.storage import possible, table, written
 
 
 def _keys(line: Column, edits: int) -> Column:
@@ -36,9 +37,21 @@ def _keys(line: Column, edits: int) -> Column:
     return F.array(*out)
 
 
+def _frames(line: Column, windows: int = 16) -> Column:
+    """Hashes of a line without each of its ``windows`` parts; lines one edit apart share one."""
+    length, out = F.char_length(line), []
+    for shorter in range(2):
+        indexed = length - shorter
+        for i in range(windows):
+            start, end = F.floor(indexed * i / windows), F.floor(indexed * (i + 1) / windows) + shorter
+            out.append(F.xxhash64(F.lit(i), indexed, F.substring(line, F.lit(1), start.cast("int")),
+                                  F.substring(line, (end + 1).cast("int"), length)))
+    return F.array(*out)
+
+
 def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, text) of the ``wanted`` lines, each once."""
-    return lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.min("text").alias("text"))
+    """(line, text) of the distinct ``wanted`` lines, each once."""
+    return possible(lines, wanted, "line").join(wanted, "line").groupBy("line").agg(F.min("text").alias("text"))
 
 
 def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
@@ -71,11 +84,16 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 20, edited_f
     texts = written(_texts(lines.select("line", "text"), shared.select("line").distinct()), "shared-lines")
     pairs = shared.where("line <> centre").select(F.col("line").alias("a"), F.col("centre").alias("b")).distinct()
     near = written(_near(pairs, texts, edits), "near-lines")
-    # What a key's centre does not reach is compared with the other lines there.
+    # Lines that a key's centre does not reach are compared with the other lines there.
     reached = near.select(F.col("a").alias("line"), F.col("b").alias("centre"))
-    open_ = shared.where("line <> centre").join(reached, ["line", "centre"], "left_anti").select("key", F.col("line").alias("a"))
-    rest = open_.join(shared.where("line <> centre").select("key", F.col("line").alias("b")), "key").where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    others = shared.where("line <> centre")
+    open_ = written(others.join(reached, ["line", "centre"], "left_anti").select("key", "line"), "open-lines")
+    there = others.join(open_.select("key").distinct(), "key", "left_semi").select("key", "line")
+    if edits == 1:  # one edit leaves all but one small part whole, so fewer lines need comparing
+        there = texts.join(there.select("line").distinct(), "line").select("line", F.explode(F.array_distinct(_frames(F.col("text")))).alias("key"))
+        open_ = there.join(open_.select("line").distinct(), "line", "left_semi")
+    rest = open_.select("key", F.col("line").alias("a")).join(there.select("key", F.col("line").alias("b")), "key").where(
+        "a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     classes = components(near.union(_near(rest, texts, edits)))
 
     first = F.min("first").over(Window.partitionBy("component"))

@@ -48,6 +48,7 @@ AS_WRITTEN = np.where(BY_SPACE > 0, np.arange(1, 257), 0).astype(np.uint16)
 BY_SYMBOL = byte_table(bytes(i for i in range(128) if not chr(i).isalnum()))
 
 _MULTIPLIERS = multipliers(4096)
+_IS_LETTER = np.array([code < 128 and chr(code).isalpha() for code in range(256)])
 
 
 class Words(NamedTuple):
@@ -94,8 +95,11 @@ def hashed(codes: np.ndarray, length: np.ndarray) -> np.ndarray:
     return mix(sums)
 
 
-def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
-    """All words of all rows, with their byte ranges in ``data``."""
+def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, apart: bytes = b"") -> Words:
+    """All words of all rows, with their byte ranges in ``data``.
+
+    A byte of ``apart`` that follows an ASCII letter begins a new word.
+    """
     codes = table[data]
     inside = codes != 0
     begins, ends = inside.copy(), inside.copy()
@@ -105,6 +109,9 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
     firsts, lasts = offsets[:-1][full], offsets[1:][full] - 1
     begins[firsts] = inside[firsts]
     ends[lasts] = inside[lasts]
+    if apart:
+        cut = np.flatnonzero(_IS_LETTER[data[:-1]] & np.isin(np.arange(256), list(apart))[data[1:]]) + 1
+        begins[cut], ends[cut - 1] = True, True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     first = np.searchsorted(start, offsets)
     if not len(start):

@@ -12,9 +12,11 @@ task: ``tokens`` (shard, offset, doc_id, n_tokens, control, data), ``shards``
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from cohortlab.session import run_folder
 #: Byte counts of the four numbers that a control byte describes.
 LENGTHS = np.array([[1 + (control >> shift & 3) for shift in (0, 2, 4, 6)] for control in range(256)], np.int64)
 #: Ids of words seen by this Python process, by tokenizer.
-_KNOWN: dict[str, dict[int, bytes]] = {}
+_KNOWN: dict[int, dict[int, bytes]] = {}
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -54,22 +56,58 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out
 
 
-def _encoded(definition: str, end: int | None):
-    """Ids of each text, as little-endian 32-bit numbers."""
+def id_type(tokenizer: Tokenizer) -> str:
+    """The NumPy type that holds the tokenizer's ids."""
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        tokenizer = Tokenizer.from_str(definition)
-        known = _KNOWN.setdefault(str(zlib.crc32(definition.encode())), {})
 
-        def encode(texts: list[bytes]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+def _reads_letters_alone(definition: str) -> bool:
+    """Whether every run of letters is lowered and then merged on its own, as bytes."""
+    parts = json.loads(definition)
+    steps = [x["type"] for x in (parts["normalizer"] or {}).get("normalizers", [])]
+    splits = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return steps == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in splits] == ["Split", "ByteLevel"] and (
+        r"[\p{L}]+" in splits[0]["pattern"].get("Regex", "").split("|"))
+
+
+def word_encoder(definition: str) -> Callable[[list[bytes]], list[list[int]]]:
+    """Ids of words. Runs of letters go straight to the model, which gives the same ids in less time."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+    tokenizer, straight = Tokenizer.from_str(definition), _reads_letters_alone(definition)
+    model = tokenizer.model
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that byte-level models write as themselves
+    names = dict(zip(visible, visible)) | {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in visible)}
+
+    def encode(texts: list[bytes]) -> list[list[int]]:
+        out: list[list[int]] = [[]] * len(texts)
+        others = []
+        for i, text in enumerate(texts):
+            word = text.decode()
+            lower = word.lower()
+            # A final sigma is lowered by its place in Python only.
+            if straight and lower.isalpha() and (lower.isascii() or unicodedata.is_normalized("NFC", word) and "ς" not in lower):
+                plain = lower if lower.isascii() else lower.encode().decode("latin-1").translate(names)
+                out[i] = [token.id for token in model.tokenize(plain)]
+            else:
+                others.append((i, word))
+        for (i, _), found in zip(others, tokenizer.encode_batch_fast([word for _, word in others], add_special_tokens=False)):
+            out[i] = found.ids
+        return out
+
+    return encode
+
 
+def _encoded(definition: str, end: int | None, kind: str):
+    """Ids of each text as numbers of type ``kind``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, known = word_encoder(definition), _KNOWN.setdefault(zlib.crc32(definition.encode()), {})
+        last = np.array([] if end is None else [end], kind).tobytes()
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 data, offsets = text_bytes(rows.column("text"))
-                ids, first = encoded_words(data, words(data, offsets, AS_WRITTEN), known, encode)
-                last = np.array([] if end is None else [end], "<u4").tobytes()
+                ids, first = encoded_words(data, words(data, offsets, AS_WRITTEN, b".,:;!?"), known, encode)
+                ids = ids.astype(kind)
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id").cast(pa.int64()),
                     pa.array([ids[a:b].tobytes() + last for a, b in zip(first, first[1:])], pa.binary())], ["doc_id", "ids"])
@@ -77,26 +115,17 @@ def _encoded(definition: str, end: int | None):
     return run
 
 
-def encode(docs: DataFrame, tokenizer: str, end: int | None = None) -> DataFrame:
-    """(doc_id, ids) for every row of (doc_id, text): little-endian 32-bit ids of the whole text, then ``end``.
-
-    ``tokenizer`` is the path of a tokenizers file that splits at white space
-    and drops it, so that each word's ids do not depend on its neighbours. Null
-    texts count as empty.
-    """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = file.read()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        _encoded(definition, end), "doc_id long, ids binary")
-
+def _counted(kind: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
+            ids = np.flatnonzero(times)
+            yield pa.RecordBatch.from_arrays([ids, times[ids]], ["id", "n"])
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, times = np.unique(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), return_counts=True)
-        yield pa.RecordBatch.from_arrays([ids.astype(np.int64), times], ["id", "n"])
+    return run
 
 
-def _packed(ids: np.ndarray):
+def _packed(ids: np.ndarray, kind: str):
     """Rows of a token table; ``ids`` are the vocabulary's ids by rank."""
     rank = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
     rank[ids] = np.arange(len(ids))
@@ -104,7 +133,7 @@ def _packed(ids: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
-            rows = [rank[np.frombuffer(x, "<u4")] for x in batch.column("ids").to_pylist()]
+            rows = [rank[np.frombuffer(x, kind)] for x in batch.column("ids").to_pylist()]
             size = np.array([len(x) for x in rows], np.int64)
             packed = [pack(x) for x in rows]
             yield pa.RecordBatch.from_arrays([
@@ -116,17 +145,25 @@ def _packed(ids: np.ndarray):
     return run
 
 
-def write_tokens(encoded: DataFrame, path: str) -> None:
-    """Write (doc_id, ids) as a new token folder at ``path``, in ascending doc_id order.
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int | None = None) -> None:
+    """Write the ids of (doc_id, text) as a new token folder at ``path``, in ascending doc_id order.
 
-    Rows without a doc_id come first; rows of one doc_id are ordered by their ids.
+    Whole texts are encoded, and the id ``end`` follows each document.
+    ``tokenizer`` is the path of a tokenizers file that splits at white space
+    and drops it, so that each word's ids do not depend on its neighbours. Null
+    texts count as empty. Rows without a doc_id come first; rows of one doc_id
+    are ordered by their ids.
     """
-    encoded = written(encoded, "token-ids")
-    ranked = (encoded.mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    with open(tokenizer, encoding="utf-8") as file:
+        definition = file.read()
+    kind = id_type(Tokenizer.from_str(definition))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    encoded = written(texts.mapInArrow(_encoded(definition, end, kind), "doc_id long, ids binary"), "token-ids")
+    ranked = (encoded.mapInArrow(_counted(kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "id").toPandas()["id"].to_numpy(np.int64))  # one row per id of the vocabulary
     session = encoded.sparkSession
     (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(_packed(ranked), "shard int, offset long, doc_id long, n_tokens long, control binary, data binary")
+     .mapInArrow(_packed(ranked, kind), "shard int, offset long, doc_id long, n_tokens long, control binary, data binary")
      .write.parquet(f"{path}/tokens"))
     totals = session.read.parquet(f"{path}/tokens").groupBy("shard").agg(F.sum("n_tokens").alias("n")).orderBy("shard").toPandas()
     starts = (totals["n"].cumsum() - totals["n"]).tolist()
@@ -162,5 +199,5 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     """Encode every document, each followed by id 1, write the token folder and read it back."""
     path = run_folder(spark, "tokens")
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_tokens(encode(table(spark, folder, "documents"), tokenizer, end=1), path)
+    write_tokens(table(spark, folder, "documents"), tokenizer, path, end=1)
     return read_tokens(spark, path).drop("ids")
