@@ -139,8 +139,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _closeness(a: dict, b: dict | None) -> int:
-    """Length of the common beginning of two URL paths; -1 for pages of different hosts."""
-    if b is None or a["host"] != b["host"]:
+    """Length of the common beginning of two URL paths; -1 for pages of different hosts or without text."""
+    if b is None or not b["lines"] or a["host"] != b["host"]:
         return -1
     return next((i for i, (x, y) in enumerate(zip(a["path"], b["path"])) if x != y), min(len(a["path"]), len(b["path"])))
 
@@ -168,7 +168,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for after in batch.slice(at, 500).to_pylist():
                 if page is not None:
                     done.append(out(page, before, after))
-                before, page = page, after
+                if before is None or page["lines"] or page["host"] != before["host"]:
+                    before = page
+                page = after
         yield from pa.Table.from_batches(done).combine_chunks().to_batches() if done else []
     if page is not None:
         yield out(page, before, None)

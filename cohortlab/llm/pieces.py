@@ -30,8 +30,8 @@ from cohortlab.llm.storage import table
 from cohortlab.llm.text import Words, encoded_words, hashed, mix, row_slices, spread, text_bytes
 
 SPACE = "▁"
-#: Pairs of pieces whose answer is kept; beyond them the store starts again.
-MOST_PAIRS = 1_000_000
+#: Slots for the answers about pairs of pieces; a newer pair takes an older one's place.
+SLOTS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,6 +58,10 @@ def _hash(characters: np.ndarray) -> np.ndarray:
     return out
 
 
+def _slot(key: np.ndarray) -> np.ndarray:
+    return (key.astype(np.uint64) * _BASE >> np.uint64(44)).astype(np.int64)
+
+
 def load(path: str) -> Vocabulary:
     """Read a SentencePiece model that has byte pieces and leaves texts as they are."""
     with open(path, "rb") as file:
@@ -88,21 +92,26 @@ class Encoder:
         self.vocabulary = vocabulary
         self.known: dict[int, bytes] = {}
         self.model = vocabulary.merges and SentencePieceProcessor(model_proto=vocabulary.merges)
-        self.apart: dict[int, bool] = {}
+        self.pairs, self.apart = np.full(SLOTS, -1), np.zeros(SLOTS, bool)
+        self.hashed = np.zeros(SLOTS, bool)  # whether some piece has this slot, to spare most searches
+        self.hashed[_slot(vocabulary.keys)] = True
 
     def stay_apart(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether merging leaves each piece as it is after the one before it (-1: none that it could merge with)."""
         count = len(self.vocabulary.pieces)
-        keys = ((before + 1) * count + piece).tolist()
-        new = list(set(keys).difference(self.apart))
-        if new:
-            if len(self.apart) > MOST_PAIRS:
-                self.apart.clear()
-                new = list(set(keys))
-            wanted = [[key % count] if key < count else [key // count - 1, key % count] for key in new]
+        key = (before + 1) * count + piece
+        slot = _slot(key)
+        out = self.apart[slot]
+        new = np.flatnonzero(self.pairs[slot] != key)
+        if len(new):
+            kinds, back = np.unique(key[new], return_inverse=True)
+            wanted = [[x % count] if x < count else [x // count - 1, x % count] for x in kinds.tolist()]
             got = self.model.encode(["".join(self.vocabulary.pieces[i] for i in ids) for ids in wanted], num_threads=1)
-            self.apart.update((key, a == b) for key, a, b in zip(new, got, wanted))
-        return np.fromiter(map(self.apart.__getitem__, keys), bool, len(keys))
+            apart = np.array([a == b for a, b in zip(got, wanted)])
+            out[new] = apart[back]
+            slot = _slot(kinds)
+            self.pairs[slot], self.apart[slot] = kinds, apart
+        return out
 
     def best_pieces(self, characters: np.ndarray) -> list[list[int]]:
         """Ids of each row's pieces; -1 - c stands for a character c without a piece."""
@@ -117,14 +126,18 @@ class Encoder:
             piece[end] = -1 - characters[:, end - 1].astype(np.int64)
             for size in range(1, min(end, vocabulary.longest) + 1):
                 key = hashes[:, end] - hashes[:, end - size] * power[size]
-                at = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-                rows = np.flatnonzero(vocabulary.keys[at] == key)
-                found, score = vocabulary.ids[at[rows]], best[end - size][rows]
+                rows = np.flatnonzero(self.hashed[_slot(key)])
+                at = np.minimum(np.searchsorted(vocabulary.keys, key[rows]), len(vocabulary.keys) - 1)
+                hit = vocabulary.keys[at] == key[rows]
+                rows, at = rows[hit], at[hit]
+                if not len(rows):
+                    continue
+                found, score = vocabulary.ids[at], best[end - size][rows]
                 if self.model:
                     apart = self.stay_apart(np.maximum(piece[end - size][rows], -1), found)
                     rows, found, score = rows[apart], found[apart], score[apart]
                 else:
-                    score = score + vocabulary.scores[at[rows]]
+                    score = score + vocabulary.scores[at]
                 better = score >= best[end][rows]  # of equal scores the longer piece
                 rows = rows[better]
                 best[end][rows], back[end][rows], piece[end][rows] = score[better], size, found[better]

@@ -126,7 +126,7 @@ def spread(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
 
 
 def encoded_words(data: np.ndarray, found: Words, known: dict[int, bytes], encode: Callable[[list[bytes]], list[np.ndarray]],
-                  most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+                  most: int = 400_000) -> tuple[np.ndarray, np.ndarray]:
     """The ids (32 bits) of all words in order, and each row's offsets into them.
 
     ``encode`` sees each distinct word once; ``known`` keeps its answers for
@@ -148,13 +148,13 @@ def encoded_words(data: np.ndarray, found: Words, known: dict[int, bytes], encod
 
 
 def beginnings(data: np.ndarray, found: Words, table: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the ascending ``sizes`` in bytes: which words are longer, and the hashes of their beginnings."""
+    """For each of the ascending ``sizes`` in bytes: which words are that long, and the hashes of their beginnings."""
     total, at = np.zeros(len(found.start), np.uint64), found.start
     for size in range(1, sizes[-1] + 1):
         total += table[data[np.minimum(at + size - 1, found.end - 1)]] * _MULTIPLIERS[size - 1]
         if size in sizes:
-            longer = np.flatnonzero(found.end - at > size)
-            yield longer, mix(total[longer] + np.uint64(size))
+            enough = np.flatnonzero(found.end - at >= size)
+            yield enough, mix(total[enough] + np.uint64(size))
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -94,7 +94,7 @@ def _present(vocabulary: np.ndarray):
 
 
 def train(labels: np.ndarray, texts: list[np.ndarray], size: int, groups: list[list[int]], swap_penalty: float = 10.0,
-          ridge: float = 1e-3, steps: int = 25) -> tuple[np.ndarray, float]:
+          ridge: float = 2e-4, steps: int = 25) -> tuple[np.ndarray, float]:
     """Weights of ``size`` words and the intercept, by Newton's method.
 
     ``texts`` hold the numbers of the words present in each text. The loss is
