@@ -31,8 +31,6 @@ from cohortlab.functions.columns import all_present, sql_literal
 log = logging.getLogger(__name__)
 
 WEIGHT = "_w"
-# Most groups one fit may hold; their centres travel through the driver.
-MAX_GROUPS = 100_000
 # Up to this many groups, per-group centres are written into the plan as a map
 # literal looked up by group key; more groups are joined as a table.
 MAX_LITERAL_GROUPS = 64
@@ -85,6 +83,14 @@ def nearest(x: list[str], centres: list[list[str]], guard: bool) -> Column:
     return F.expr(nearest_sql(x, centres, guard))
 
 
+def _usable(features: list[str] | tuple[str, ...]) -> Column:
+    """Whether a row has a number in every feature; NaN counts as missing."""
+    usable = all_present(features)
+    for f in features:
+        usable = usable & ~F.isnan(F.col(_name(f)).cast("double"))
+    return usable
+
+
 @dataclass(frozen=True)
 class KMeansModel:
     """Fitted centres, one list per group (the empty tuple when ungrouped)."""
@@ -111,7 +117,8 @@ class KMeansModel:
         k = self.k
         if len(self.centres) <= MAX_LITERAL_GROUPS:
             return self._attach_literal(df, k, d)
-        fields = list(self.group_schema.fields) + [
+        keys = [T.StructField(f"_g{i}", f.dataType, True) for i, f in enumerate(self.group_schema.fields)]
+        fields = keys + [
             T.StructField(_centre_col(j, i), T.DoubleType(), True)
             for j in range(k)
             for i in range(d)
@@ -125,7 +132,8 @@ class KMeansModel:
         table = spark.createDataFrame(rows, T.StructType(fields))
         if len(rows) * max(k, 1) <= MAX_BROADCAST_CENTRES:
             table = F.broadcast(table)
-        joined = df.join(table, list(self.group_cols), "left")
+        same = [F.col(_name(c)).eqNullSafe(F.col(key.name)) for c, key in zip(self.group_cols, keys)]
+        joined = df.join(table, same, "left").drop(*[key.name for key in keys])
         refs = [[_centre_col(j, i) for i in range(d)] for j in range(k)]
         return joined, refs, True
 
@@ -135,8 +143,6 @@ class KMeansModel:
         cols = list(self.group_cols)
 
         def key_sql(values) -> str:
-            if len(cols) == 1:
-                return sql_literal(values[0], types[0])
             return "named_struct(" + ", ".join(
                 f"'{c}', {sql_literal(v, t)}" for c, v, t in zip(cols, values, types)
             ) + ")"
@@ -147,7 +153,8 @@ class KMeansModel:
             for j, c in enumerate(cs):
                 flat[j * d : (j + 1) * d] = [_num(v) for v in c]
             entries.append(f"{key_sql(g)}, array({', '.join(flat)})")
-        row_key = _name(cols[0]) if len(cols) == 1 else "named_struct(" + ", ".join(
+        # A struct may be a map key even if the group column is null.
+        row_key = "named_struct(" + ", ".join(
             f"'{c}', {_name(c)}" for c in cols
         ) + ")"
         lookup = f"try_element_at(map({', '.join(entries)}), {row_key})"
@@ -160,7 +167,7 @@ class KMeansModel:
         return df.drop(_LITERAL_CENTRES, *[_centre_col(j, i) for j in range(self.k) for i in range(d)])
 
     def assign(self, df: DataFrame, output: str = "cluster", distance: str | None = None) -> DataFrame:
-        """Add the number of the nearest centre; null when a feature is null.
+        """Add the number of the nearest centre; null when a feature is null or NaN.
 
         With ``distance`` also add the squared distance to that centre. Stateless
         and action-free, so it also scores a streaming DataFrame.
@@ -171,7 +178,7 @@ class KMeansModel:
             out = df.withColumn(output, F.lit(None).cast("int"))
             return out.withColumn(distance, F.lit(None).cast("double")) if distance else out
         best = nearest(x, refs, guard)
-        present = all_present(self.features)
+        present = _usable(self.features)
         out = joined.withColumn(output, F.when(present, best.getField("c")))
         if distance:
             out = out.withColumn(distance, F.when(present, best.getField("d")))
@@ -227,9 +234,14 @@ class KMeansModel:
         )
 
 
-def _uniform(seed: int, step: int, cols: list[str]) -> Column:
-    """A value in (0, 1] hashed from the point, so draws ignore partitioning."""
-    h = F.xxhash64(F.lit(seed), F.lit(step), *[F.col(c) for c in cols])
+def _uniform(seed: int, step: int, cols: list[Column]) -> Column:
+    """A value in (0, 1] hashed from the point, so draws ignore partitioning.
+
+    Groups are not hashed, so a group's fit is the one it would have alone.
+    Doubles are hashed in single precision: the last bits of a mean depend on
+    the order in which its rows were added up.
+    """
+    h = F.xxhash64(F.lit(seed), F.lit(step), *cols)
     bits = h.bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(1)
     return bits.cast("double") / F.lit(float(1 << 52))
 
@@ -245,7 +257,7 @@ def _keyed(points: DataFrame, groups: list[str], feats: list[str], weight: Colum
         *groups,
         F.struct(*feats).alias("_p"),
         weight.alias("_wt"),
-        _uniform(seed, step, groups + feats).alias("_u"),
+        _uniform(seed, step, [F.col(f).cast("float") for f in feats]).alias("_u"),
     ).where(F.col("_wt") > 0)
     return keyed.select(*groups, "_p", (F.log(F.col("_u")) / F.col("_wt")).alias("_key"))
 
@@ -294,11 +306,11 @@ def fit(
     *,
     group_by: list[str] | tuple[str, ...] = (),
     seed: int = 42,
-    max_iter: int = 300,
+    max_iter: int | None = None,
     tol: float = 1e-9,
     init: str = "k-means++",
 ) -> KMeansModel:
-    """Fit k-means to the rows of ``df`` (rows with a null feature are skipped).
+    """Fit k-means to the rows of ``df`` (rows with a null or NaN feature are skipped).
 
     The default ``init="k-means++"`` seeds by D-squared sampling with draws
     hashed from the points, so the same data gives the same fit however it is
@@ -309,7 +321,9 @@ def fit(
     repeats Lloyd steps as DataFrame aggregations until no centre moves by more
     than ``tol`` relative to its size, so the result is a true fixed point. An
     empty cluster is reseeded with the point farthest from its own centre.
-    ``max_iter`` only guards against runaway loops.
+    With ``max_iter`` the fit stops after that many steps at the latest; the
+    model then says that it has not converged, and its sizes count the rows
+    nearest to its centres. An input without rows gives no clusters.
     """
     if init not in ("k-means||", "k-means++"):
         raise ValueError("init must be 'k-means||' or 'k-means++'")
@@ -318,7 +332,7 @@ def fit(
     feats = list(features)
     groups = list(group_by)
     points = (
-        df.where(all_present(feats))
+        df.where(_usable(feats))
         .select(*groups, *[F.col(f).cast("double").alias(f) for f in feats])
         .groupBy(*groups, *feats)
         .agg(F.count(F.lit(1)).alias(WEIGHT))
@@ -332,11 +346,9 @@ def fit(
         per_group = first.groupBy(*groups).agg(
             F.count(F.lit(1)).alias("_n"), F.max_by("_p", "_key").alias("_p")
         ).where(F.col("_n") > 0)
-        found = per_group.limit(MAX_GROUPS + 1).collect()
+        found = per_group.collect()
         if not found:
-            raise ValueError("k-means needs at least one row with every feature present")
-        if len(found) > MAX_GROUPS:
-            raise ValueError(f"more than {MAX_GROUPS} groups in one fit")
+            return KMeansModel(tuple(feats), tuple(groups), T.StructType([points.schema[g] for g in groups]), {} if groups else {(): []})
         distinct = {tuple(r[g] for g in groups): r["_n"] for r in found}
         # Each step scans the cached points; size its partitions to the points,
         # not to the shuffle width, so small fits run as few tasks. The first
@@ -348,7 +360,7 @@ def fit(
         centres: Centres = {g: [] for g in distinct}
 
         if not groups and init == "k-means||":
-            centres = {(): _mllib_centres(points, feats, k, seed, max_iter)}
+            centres = {(): _mllib_centres(points, feats, k, seed, max_iter or 300)}
         else:
             for r in found:
                 centres[tuple(r[g] for g in groups)].append(tuple(r["_p"]))
@@ -371,7 +383,7 @@ def fit(
         # Groups are independent, so a converged group stays converged; later
         # passes read only the points of groups still moving.
         active = set(centres)
-        while active and iterations < max_iter:
+        while active and (max_iter is None or iterations < max_iter):
             iterations += 1
             model = KMeansModel(tuple(feats), tuple(groups), group_schema, {g: centres[g] for g in active})
             attached, refs, guard = model._attach(points)
@@ -415,8 +427,11 @@ def fit(
                     gone = [j for j in range(len(centres[g])) if j not in means.get(g, {})]
                     centres[g][gone[0]] = tuple(r["_p"])
         converged = not active
-
         if not converged:
+            model = KMeansModel(tuple(feats), tuple(groups), group_schema, centres)
+            counted = model.assign(points, "_c").groupBy(*groups, "_c").agg(F.sum(WEIGHT).alias("_n")).collect()
+            rows_of = {(tuple(r[c] for c in groups), r["_c"]): r["_n"] for r in counted}
+            sizes = {g: [rows_of.get((g, j), 0) for j in range(len(cs))] for g, cs in centres.items()}
             log.warning("k-means stopped after %d iterations without converging", iterations)
         return KMeansModel(tuple(feats), tuple(groups), group_schema, centres, sizes, iterations, converged)
     finally:
@@ -454,7 +469,10 @@ def fit_mllib(
     from pyspark.ml.feature import VectorAssembler
 
     feats = list(features)
-    rows = VectorAssembler(inputCols=feats, outputCol="_features").transform(df.where(all_present(feats)))
+    usable = df.where(_usable(feats))
+    if usable.isEmpty():
+        return KMeansModel(tuple(feats), (), T.StructType([]), {(): []})
+    rows = VectorAssembler(inputCols=feats, outputCol="_features").transform(usable)
     est = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_c")
     fitted = est.fit(rows)
     cs = [tuple(float(v) for v in c) for c in fitted.clusterCenters()]
@@ -466,13 +484,13 @@ def fit_mllib(
         {(): cs},
         {(): sizes},
         fitted.summary.numIter,
-        True,
+        fitted.summary.numIter < max_iter,
     )
 
 
 def squared_error(model: KMeansModel, df: DataFrame) -> float:
     """Total squared distance of the rows to their assigned centres."""
-    joined, refs, guard = model._attach(df.where(all_present(model.features)))
+    joined, refs, guard = model._attach(df.where(_usable(model.features)))
     best = nearest([_name(f) for f in model.features], refs, guard)
     value = joined.agg(F.sum(best.getField("d"))).first()[0]
     return float(value or 0.0)
@@ -480,7 +498,7 @@ def squared_error(model: KMeansModel, df: DataFrame) -> float:
 
 def check_fixed_point(model: KMeansModel, df: DataFrame, tol: float = 1e-6) -> bool:
     """True when each cluster's mean equals its centre within ``tol`` and none is empty."""
-    assigned = model.assign(df.where(all_present(model.features)), "_c")
+    assigned = model.assign(df.where(_usable(model.features)), "_c")
     groups = list(model.group_cols)
     rows = assigned.groupBy(*groups, "_c").agg(*[F.avg(f).alias(f) for f in model.features]).collect()
     seen: dict[GroupKey, set[int]] = {}

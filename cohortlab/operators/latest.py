@@ -10,14 +10,14 @@ def latest_versions(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 
     Rows equal in the keys and the version must be exact copies, so no tie is
-    left to break. A hash aggregate keeps the running best row per key in each
-    task before the shuffle, so copies and hot keys are reduced map-side. The
+    left to break. Keys are nearly unique in such feeds, so rows are shuffled by
+    key once and sorted there once, instead of being sorted before it too. The
     result does not depend on input order, and merging a batch twice changes
     nothing, which makes it safe to re-run.
     """
     others = [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*others), F.col(version)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+    return df.repartition(*keys).groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
 def merge_latest(current: DataFrame, batch: DataFrame, keys: list[str], version: str) -> DataFrame:

@@ -90,14 +90,17 @@ def tiers(top: DataFrame, by: list[str], k: int = 3, names: tuple[str, ...] = TI
     """Exact split of each group's top scorers, named by closeness to the best passer.
 
     Returns (members, centres): members carry ``tier``; centres are one row per
-    (group, tier) with the centre's usage, assists and size.
+    (group, tier) with the centre's usage, assists and size. ``names`` are the
+    k tier names, from the group nearest to the best passer to the farthest.
     """
+    if len(names) != k:
+        raise ValueError(f"{k} tiers need {k} names")
     labels = split_groups(top, by, "scoring_rank", list(FEATURES), k)
     members = top.join(labels, by + ["scoring_rank"])
-    return _name_groups(members, by, k, names)
+    return _name_groups(members, by, names)
 
 
-def _name_groups(members: DataFrame, by: list[str], k: int, names: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+def _name_groups(members: DataFrame, by: list[str], names: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Name the groups of ``members`` (column ``_group``) by their centres."""
     centres = members.groupBy(*by, "_group").agg(
         F.avg("usg_pct").alias("usg_pct"),
@@ -109,10 +112,7 @@ def _name_groups(members: DataFrame, by: list[str], k: int, names: tuple[str, ..
     order = Window.partitionBy(*by_cols).orderBy(gap(F.col("apg"), F.col("_leader")).asc(), F.col("usg_pct").desc())
     place = F.row_number().over(order)
     named = centres.withColumn("_place", place).withColumn(
-        "tier",
-        F.when(F.col("_place") == 1, names[0])
-        .when(F.col("_place") == F.lit(k), names[-1])
-        .otherwise(names[1] if len(names) > 2 else names[-1]),
+        "tier", F.element_at(F.array(*map(F.lit, names)), F.col("_place"))
     )
     tiers_of = named.select(*by, "_group", "tier")
     return members.join(tiers_of, by + ["_group"]).drop("_group", "_leader"), named.drop("_group", "_place", "_leader")
@@ -221,7 +221,7 @@ def facilitator_tiers_seeded(
     finally:
         kept.unpersist()
     members = model.assign(top, "_group")
-    named, _ = _name_groups(members, [], len(model.centres[()]), TIER_NAMES)
+    named, _ = _name_groups(members, [], TIER_NAMES)
     return named.select("tier", F.col("scoring_rank").cast("int"), "player_id", "player_name", "usg_pct", "apg")
 
 

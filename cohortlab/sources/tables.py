@@ -28,12 +28,12 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one table of ``folder`` as a file stream with the table's own schema.
 
-    New Parquet files named ``<name>.parquet`` or ``<name>-*.parquet`` that land
-    in ``folder`` later are picked up as further micro-batches.
+    The table may be one Parquet file or a folder of part files. Files that
+    land later, as further parts or next to it as ``<name>-*.parquet``, are
+    picked up as further micro-batches.
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    paths = f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
+    reader = spark.readStream.schema(spark.read.parquet(paths).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(paths)

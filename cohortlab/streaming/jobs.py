@@ -21,6 +21,9 @@ helpers drive a query over all input available now and wait for it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -196,12 +199,24 @@ def scoring_stream(
     return _append_file_sink(model.assign(rows).select(*columns, "cluster"), table, checkpoint, available_now)
 
 
+def _fixed_model(spark: SparkSession, path: str, fit: Callable[[], kmeans.KMeansModel]) -> kmeans.KMeansModel:
+    """The model saved at ``path`` by an earlier start, or else a new one, which is saved there."""
+    try:
+        return kmeans.KMeansModel.load(spark, path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    fit().save(spark, path)
+    return kmeans.KMeansModel.load(spark, path)
+
+
 def stream_bench_scoring(spark: SparkSession, folder: str, k: int = 3, output: str | None = None) -> DataFrame:
-    """Fit the starter archetypes once, then score bench lines as they stream in."""
+    """Fit the starter archetypes once, then score bench lines as they stream in.
+
+    A restart with the same ``output`` goes on with the first start's model.
+    """
     out = output or run_folder(spark, "stream_bench_scoring")
-    model = starters.fit_archetypes(load(spark, folder, "box_scores"), k)
-    model.save(spark, f"{out}/model")
-    fitted = kmeans.KMeansModel.load(spark, f"{out}/model")
+    fitted = _fixed_model(spark, f"{out}/model", lambda: starters.fit_archetypes(load(spark, folder, "box_scores"), k))
     bench = starters.complete_bench_lines(stream(spark, folder, "box_scores"))
     cols = ["game_id", "player_id", *starters.FEATURES]
     run(scoring_stream(bench, fitted, cols, f"{out}/table", f"{out}/checkpoint"))
@@ -218,12 +233,13 @@ def stream_cohort_scoring(
 ) -> DataFrame:
     """Fit the veterans once, then score rookies' season rows as they stream in.
 
-    The streamed statistics meet the cohort pairs in a stream-static join.
+    The streamed statistics meet the cohort pairs in a stream-static join. A
+    restart with the same ``output`` goes on with the first start's model.
     """
     out = output or run_folder(spark, "stream_cohort_scoring")
     players_df = load(spark, folder, "players")
     rows = cohorts.season_feature_rows(players_df, load(spark, folder, "season_stats"), season, cutoff)
-    model = cohorts.fit_veterans(rows)
+    model = _fixed_model(spark, f"{out}/model", lambda: cohorts.fit_veterans(rows))
     pairs = cohorts.cohort_pairs(players_df, cutoff).where(F.col("cohort") == "rookie")
     stats = stream(spark, folder, "season_stats").where(F.col("year") == F.lit(season))
     rookies = cohorts.feature_rows(stats.select("row_id", "player", *cohorts.FEATURES), pairs)

@@ -72,10 +72,10 @@ def test_both_seedings_reach_fixed_points(spark, small):
         assert model.converged and kmeans.check_fixed_point(model, box)
 
 
-def test_empty_input_is_an_error(spark):
+def test_empty_input_gives_no_clusters(spark):
     df = spark.createDataFrame([], "x double, y double")
-    with pytest.raises(ValueError):
-        kmeans.fit(df, ["x", "y"], 3)
+    model = kmeans.fit(df, ["x", "y"], 3)
+    assert model.centres == {(): []} and model.converged and model.centres_frame(spark).count() == 0
 
 
 def test_null_features_are_skipped_and_scored_null(spark):
