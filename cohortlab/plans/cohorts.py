@@ -231,6 +231,50 @@ def cohort_comparison_by_season(spark: SparkSession, folder: str, k: int = K) ->
     return compare(rows, model, ["season"])
 
 
+def _season_totals(stats: DataFrame) -> DataFrame:
+    """Statistics rows that count for a player's year: the total over teams where there is one, else all."""
+    total = F.coalesce(F.col("tm") == "TOT", F.lit(False))
+    totals = stats.where(total)
+    single = stats.where(~total).join(totals.select("player", "year").distinct(), ["player", "year"], "left_anti")
+    return totals.unionByName(single)
+
+
+def rookie_progression(
+    spark: SparkSession,
+    folder: str,
+    season: int = SEASON,
+    cutoff: int = CUTOFF,
+    k: int = K,
+    output: str | None = None,
+) -> DataFrame:
+    """The veteran cluster of each rookie's first season next to that of their second.
+
+    One fit, on the veterans of ``season``, places the rows of every year, so
+    cluster numbers compare across years; its centres are written below
+    ``output``. Namesakes give every combination of a first and a second row.
+    """
+    out = output or run_folder(spark, "rookie_progression")
+    model = fit_veterans(_rows(spark, folder, FEATURES, season, cutoff), FEATURES, k)
+    model.centres_frame(spark).select("cluster", *FEATURES, "size").write.parquet(f"{out}/centres")
+    starts = load(spark, folder, "players").where(F.col("year_start") >= cutoff)
+    starts = starts.select(F.col("player_name").alias("player"), "year_start").distinct()
+    stats = _season_totals(load(spark, folder, "season_stats").select("row_id", "player", "year", "tm", *FEATURES))
+    placed = model.assign(stats.select("row_id", "player", "year", *fill_zero(FEATURES)))
+
+    def nth(name: str, years: int) -> DataFrame:
+        return placed.select(
+            "player",
+            (F.col("year") - years).cast("int").alias("year_start"),
+            *[F.col(c).alias(f"{name}_{c}") for c in ("row_id", *FEATURES, "cluster")],
+        )
+
+    keys = ["player", "year_start"]
+    return starts.join(nth("first", 0), keys).join(nth("second", 1), keys).select(
+        "first_row_id", "second_row_id", *keys,
+        *[f"{name}_{c}" for name in ("first", "second") for c in FEATURES], "first_cluster", "second_cluster",
+    )
+
+
 def namesake_cohort_conflicts(spark: SparkSession, folder: str, cutoff: int = CUTOFF) -> DataFrame:
     """Names whose first seasons fall on both sides of the cutoff."""
     starts = load(spark, folder, "players").select("player_name", "year_start").distinct()
@@ -258,6 +302,9 @@ def cohort_shares_from_export(
         stats.select("file_name", "line_no", "player_name", *FEATURES).withColumnRenamed("player_name", "player"),
         pairs,
     )
+    # The text is parsed once; the fit and the comparison read the typed rows.
+    rows.write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
     model = fit_veterans(rows, FEATURES, k)
     model.centres_frame(spark).select("cluster", *FEATURES, "size").write.parquet(f"{out}/centres")
     compare(rows, model).write.parquet(f"{out}/shares")

@@ -24,6 +24,8 @@ FEATURES = ("usg_pct", "apg")
 REQUIRED = ("ppg", "usg_pct", "apg")
 # Tier names from the nearest to the farthest assists centre.
 TIER_NAMES = ("Primary", "Secondary", "Tertiary")
+# Tier names among all players of the league.
+LEAGUE_TIER_NAMES = (*TIER_NAMES, "Quaternary")
 TEAM = "San"
 SEASON = 2021
 TOP_N = 10
@@ -95,27 +97,29 @@ def tiers(top: DataFrame, by: list[str], k: int = 3, names: tuple[str, ...] = TI
     """
     if len(names) != k:
         raise ValueError(f"{k} tiers need {k} names")
-    labels = split_groups(top, by, "scoring_rank", list(FEATURES), k)
-    members = top.join(labels, by + ["scoring_rank"])
-    return _name_groups(members, by, names)
-
-
-def _name_groups(members: DataFrame, by: list[str], names: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """Name the groups of ``members`` (column ``_group``) by their centres."""
-    centres = members.groupBy(*by, "_group").agg(
-        F.avg("usg_pct").alias("usg_pct"),
-        F.avg("apg").alias("apg"),
-        F.count(F.lit(1)).alias("size"),
-        F.max("_leader").alias("_leader"),
+    members = _name_groups(split_groups(top, by, "scoring_rank", list(FEATURES), k), by, names)
+    return members, centres_of(members, by)
+
+
+def centres_of(members: DataFrame, by: list[str]) -> DataFrame:
+    """Mean usage and assists, and the size, of each group's tiers."""
+    return members.groupBy(*by, "tier").agg(
+        F.avg("usg_pct").alias("usg_pct"), F.avg("apg").alias("apg"), F.count(F.lit(1)).alias("size")
     )
-    by_cols = [F.col(c) for c in by]
-    order = Window.partitionBy(*by_cols).orderBy(gap(F.col("apg"), F.col("_leader")).asc(), F.col("usg_pct").desc())
-    place = F.row_number().over(order)
-    named = centres.withColumn("_place", place).withColumn(
-        "tier", F.element_at(F.array(*map(F.lit, names)), F.col("_place"))
+
+
+def _name_groups(members: DataFrame, by: list[str], names: tuple[str, ...]) -> DataFrame:
+    """Name the groups of ``members`` (column ``_group``) by their centres.
+
+    Each group of ``by`` holds a few top scorers, so windows over it stay small.
+    """
+    group = Window.partitionBy(*by, "_group")
+    centred = members.withColumn("_usg", F.avg("usg_pct").over(group)).withColumn(
+        "_gap", F.round(gap(F.avg("apg").over(group), F.col("_leader")), 9)
     )
-    tiers_of = named.select(*by, "_group", "tier")
-    return members.join(tiers_of, by + ["_group"]).drop("_group", "_leader"), named.drop("_group", "_place", "_leader")
+    order = Window.partitionBy(*by).orderBy(F.col("_gap").asc(), F.col("_usg").desc(), "_group")
+    tier = F.element_at(F.array(*map(F.lit, names)), F.dense_rank().over(order))
+    return centred.withColumn("tier", tier).drop("_group", "_leader", "_usg", "_gap")
 
 
 def _with_leader(top: DataFrame, by: list[str]) -> DataFrame:
@@ -123,6 +127,25 @@ def _with_leader(top: DataFrame, by: list[str]) -> DataFrame:
     return top.withColumn("_leader", F.max("apg").over(w))
 
 
+_MEMBER = ("player_id", "player_name", "usg_pct", "apg")
+
+
+def _members(top: DataFrame, by: list[str], k: int) -> DataFrame:
+    """Tier, rank and figures of each group's top scorers; only these columns reach the split."""
+    few = _with_leader(top, by).select(*by, F.col("scoring_rank").cast("int").alias("scoring_rank"), *_MEMBER, "_leader")
+    members, _ = tiers(few, by, k)
+    return members.select(*by, "tier", "scoring_rank", *_MEMBER)
+
+
+def _written_tiers(top: DataFrame, k: int, out: str) -> DataFrame:
+    """Write one team's members, and the centres that follow from them; return the members."""
+    spark = top.sparkSession
+    _members(top, [], k).write.parquet(f"{out}/members")
+    members = spark.read.parquet(f"{out}/members")
+    centres_of(members, []).write.parquet(f"{out}/centres")
+    return members
+
+
 # -- queries over a folder of tables ------------------------------------------------
 
 
@@ -163,9 +186,7 @@ def facilitator_centres(
     spark: SparkSession, folder: str, team: str = TEAM, season: int = SEASON, n: int = TOP_N, k: int = 3
 ) -> DataFrame:
     """Each tier's centre (usage, assists) and size for one team and season."""
-    top = _with_leader(_team_top(spark, folder, team, season, n), [])
-    _, centres = tiers(top, [], k)
-    return centres.select("tier", "usg_pct", "apg", "size")
+    return centres_of(_members(_team_top(spark, folder, team, season, n), [], k), [])
 
 
 def facilitator_tiers(
@@ -179,25 +200,53 @@ def facilitator_tiers(
 ) -> DataFrame:
     """Whole job: write the named tier centres and the members by tier; return the members."""
     out = output or run_folder(spark, "facilitator_tiers")
-    top = _with_leader(_team_top(spark, folder, team, season, n), [])
-    members, centres = tiers(top, [], k)
-    centres.select("tier", "usg_pct", "apg", "size").write.parquet(f"{out}/centres")
-    members.select(
-        "tier", F.col("scoring_rank").cast("int"), "player_id", "player_name", "usg_pct", "apg"
-    ).write.parquet(f"{out}/members")
-    return spark.read.parquet(f"{out}/members")
+    return _written_tiers(_team_top(spark, folder, team, season, n), k, out)
 
 
 def facilitator_tiers_all_teams(spark: SparkSession, folder: str, n: int = TOP_N, k: int = 3) -> DataFrame:
     """Facilitator tiers of every team and season, each group solved on its own."""
     by = ["team", "season"]
-    top = _with_leader(top_scorers(candidates(load(spark, folder, "roster")), by, n), by)
-    members, _ = tiers(top, by, k)
-    return members.select(
-        "team", "season", "tier", F.col("scoring_rank").cast("int"), "player_id", "player_name", "usg_pct", "apg"
+    return _members(top_scorers(candidates(load(spark, folder, "roster")), by, n), by, k)
+
+
+def team_facilitator_profile(spark: SparkSession, folder: str, n: int = TOP_N, k: int = 3) -> DataFrame:
+    """Each team's primary facilitators against the league's of that season.
+
+    One row per team and season with the Primary tier's mean usage and assists
+    and its number of players, next to the means of all teams' Primary centres,
+    each team counting once. A season's window holds one row per team.
+    """
+    primary = facilitator_tiers_all_teams(spark, folder, n, k).where(F.col("tier") == TIER_NAMES[0])
+    season = Window.partitionBy("season")
+    return (
+        primary.groupBy("team", "season")
+        .agg(F.count(F.lit(1)).alias("players"), F.avg("usg_pct").alias("usg_pct"), F.avg("apg").alias("apg"))
+        .withColumn("league_usg_pct", F.avg("usg_pct").over(season))
+        .withColumn("league_apg", F.avg("apg").over(season))
     )
 
 
+def league_facilitator_tiers(
+    spark: SparkSession, folder: str, names: tuple[str, ...] = LEAGUE_TIER_NAMES, output: str | None = None
+) -> DataFrame:
+    """Facilitator tiers among all players of each season, as many as there are names.
+
+    Each season is clustered on its own by usage and assists. Clusters are named
+    from the one nearest to the season's best passer to the farthest (ties: the
+    higher usage first). The named centres are written below ``output``.
+    """
+    out = output or run_folder(spark, "league_facilitator_tiers")
+    rows = load(spark, folder, "roster").where(all_present(FEATURES))
+    model = kmeans.fit(rows, FEATURES, len(names), group_by=("season",))
+    leaders = rows.groupBy("season").agg(F.max("apg").alias("_leader"))
+    order = Window.partitionBy("season").orderBy(gap(F.col("apg"), F.col("_leader")), F.col("usg_pct").desc(), "cluster")
+    tier = F.element_at(F.array(*map(F.lit, names)), F.row_number().over(order)).alias("tier")
+    centres = model.centres_frame(spark).join(leaders, "season")
+    centres.select("season", "cluster", tier, *FEATURES, "size").write.parquet(f"{out}/centres")
+    named = spark.read.parquet(f"{out}/centres").select("season", "cluster", "tier")
+    return model.assign(rows).join(named, ["season", "cluster"]).select("season", "team", *_MEMBER, "tier")
+
+
 def facilitator_tiers_seeded(
     spark: SparkSession,
     folder: str,
@@ -221,7 +270,7 @@ def facilitator_tiers_seeded(
     finally:
         kept.unpersist()
     members = model.assign(top, "_group")
-    named, _ = _name_groups(members, [], TIER_NAMES)
+    named = _name_groups(members, [], TIER_NAMES)
     return named.select("tier", F.col("scoring_rank").cast("int"), "player_id", "player_name", "usg_pct", "apg")
 
 
@@ -232,10 +281,4 @@ def facilitator_tiers_from_export(
     out = output or run_folder(spark, "facilitator_tiers_export")
     rows = roster_lines(load(spark, folder, "raw_files"))
     top = top_scorers(candidates(rows, team), [], n, [F.col("file_name"), F.col("line_no")])
-    top = _with_leader(top, [])
-    members, centres = tiers(top, [], k)
-    centres.select("tier", "usg_pct", "apg", "size").write.parquet(f"{out}/centres")
-    members.select(
-        "tier", F.col("scoring_rank").cast("int"), "player_id", "player_name", "usg_pct", "apg"
-    ).write.parquet(f"{out}/members")
-    return spark.read.parquet(f"{out}/members")
+    return _written_tiers(top, k, out)

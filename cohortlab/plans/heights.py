@@ -9,6 +9,8 @@ bands by pairwise precision, recall and F1 over all ordered pairs of profiles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from cohortlab.sources.exports import box_score_lines, height_lines
 from cohortlab.sources.tables import load
 
 MEASURES = ("fg3_pct", "ft_pct", "reb", "pts")
+# Two choices of measures to compare: those the analysis is named for, and attempts with fouls.
+MEASURE_CHOICES = {"named": MEASURES, "read": ("fga", "fg3a", "fta", "pf")}
 BANDS = 3
 K = 3
 SEED = 42
@@ -120,18 +124,35 @@ def profiles_of(banded: DataFrame, means: DataFrame, measures: tuple[str, ...] =
     return banded.join(complete, "player_name")
 
 
-def fit_profiles(profiles: DataFrame, k: int = K, seed: int = SEED) -> kmeans.KMeansModel:
-    """k-means on the four means of all profiles, run to a fixed point."""
-    return kmeans.fit(profiles, MEASURES, k, seed=seed)
+def fit_profiles(
+    profiles: DataFrame, k: int = K, seed: int = SEED, measures: tuple[str, ...] = MEASURES
+) -> kmeans.KMeansModel:
+    """k-means on the means of all profiles, run to a fixed point."""
+    return kmeans.fit(profiles, measures, k, seed=seed)
+
+
+def _kept(profiles: DataFrame, out: str) -> DataFrame:
+    """Write the profiles, so that the fit and the assignment read them instead of computing them again."""
+    profiles.write.parquet(f"{out}/profiles")
+    return profiles.sparkSession.read.parquet(f"{out}/profiles")
+
+
+def _write_agreement(profiles: DataFrame, keys: list[str], k: int, measures: tuple[str, ...], out: str) -> DataFrame:
+    """Write each profile's cluster and band, then how well the two agree; return the scores."""
+    spark = profiles.sparkSession
+    assigned = fit_profiles(profiles, k, measures=measures).assign(profiles)
+    assigned.select(*keys, "player_name", "band", "cluster").write.parquet(f"{out}/assignments")
+    pair_scores(spark.read.parquet(f"{out}/assignments"), "cluster", "band").write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
 
 
 # -- queries over a folder of tables ------------------------------------------------
 
 
-def _profiles(spark: SparkSession, folder: str, bands: int = BANDS) -> DataFrame:
+def _profiles(spark: SparkSession, folder: str, bands: int = BANDS, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     seasons = load(spark, folder, "player_seasons").select("row_id", "player_name", "player_height")
     banded = bands_of(seasons, ["player_height", "row_id"], bands)
-    return profiles_of(banded, player_means_of(load(spark, folder, "box_scores")))
+    return profiles_of(banded, player_means_of(load(spark, folder, "box_scores"), measures), measures)
 
 
 def player_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,31 +179,59 @@ def height_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def height_cluster_centres(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """The k performance centres of the profiles, with their sizes."""
-    model = fit_profiles(_profiles(spark, folder), k)
+    model = fit_profiles(_kept(_profiles(spark, folder), run_folder(spark, "height_clusters")), k)
     return model.centres_frame(spark).select("cluster", *MEASURES, "size")
 
 
 def height_cluster_assignments(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """Each profile's performance cluster next to its height band."""
-    profiles = _profiles(spark, folder)
+    profiles = _kept(_profiles(spark, folder), run_folder(spark, "height_clusters"))
     return fit_profiles(profiles, k).assign(profiles).select("row_id", "player_name", "band", "cluster")
 
 
 def height_contingency(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """Profiles counted by (cluster, band)."""
-    profiles = _profiles(spark, folder)
+    profiles = _kept(_profiles(spark, folder), run_folder(spark, "height_clusters"))
     assigned = fit_profiles(profiles, k).assign(profiles)
     return contingency(assigned, "cluster", "band", "profiles")
 
 
-def height_agreement(spark: SparkSession, folder: str, bands: int = BANDS, k: int = K, output: str | None = None) -> DataFrame:
+def height_agreement(
+    spark: SparkSession,
+    folder: str,
+    bands: int = BANDS,
+    k: int = K,
+    output: str | None = None,
+    measures: tuple[str, ...] = MEASURES,
+) -> DataFrame:
     """Whole job: write assignments with bands, then pairwise precision, recall and F1."""
     out = output or run_folder(spark, "height_agreement")
-    profiles = _profiles(spark, folder, bands)
-    assigned = fit_profiles(profiles, k).assign(profiles).select("row_id", "player_name", "band", "cluster")
-    assigned.write.parquet(f"{out}/assignments")
-    pair_scores(spark.read.parquet(f"{out}/assignments"), "cluster", "band").write.parquet(f"{out}/scores")
-    return spark.read.parquet(f"{out}/scores")
+    return _write_agreement(_kept(_profiles(spark, folder, bands, measures), out), ["row_id"], k, measures, out)
+
+
+def height_measure_comparison(
+    spark: SparkSession,
+    folder: str,
+    choices: dict[str, tuple[str, ...]] = MEASURE_CHOICES,
+    k: int = K,
+    output: str | None = None,
+) -> DataFrame:
+    """How well clusters of each choice of measures match the height bands, one row per choice.
+
+    Names' means over all measures are computed once; each choice then uses the
+    profiles that have all of its own.
+    """
+    out = output or run_folder(spark, "height_measure_comparison")
+    every = tuple(dict.fromkeys(m for measures in choices.values() for m in measures))
+    seasons = load(spark, folder, "player_seasons").select("row_id", "player_name", "player_height")
+    means = player_means_of(load(spark, folder, "box_scores"), every).drop("rows")
+    profiles = _kept(bands_of(seasons, ["player_height", "row_id"]).join(means, "player_name"), out)
+    rows = []
+    for name, measures in choices.items():
+        scores = _write_agreement(profiles.where(all_present(measures)), ["row_id"], k, measures, f"{out}/{name}")
+        count = spark.read.parquet(f"{out}/{name}/assignments").count()
+        rows.append(scores.select(F.lit(name).alias("measures"), F.lit(count).cast("bigint").alias("profiles"), "*"))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def position_band_pair_scores(spark: SparkSession, folder: str, bands: int = BANDS) -> DataFrame:
@@ -207,10 +256,4 @@ def height_agreement_from_export(
     heights = height_lines(raw)
     banded = bands_of(heights, ["height", "file_name", "line_no"], bands)
     means = player_means_of(box_score_lines(raw))
-    profiles = profiles_of(banded, means)
-    assigned = fit_profiles(profiles, k).assign(profiles).select(
-        "file_name", "line_no", "player_name", "band", "cluster"
-    )
-    assigned.write.parquet(f"{out}/assignments")
-    pair_scores(spark.read.parquet(f"{out}/assignments"), "cluster", "band").write.parquet(f"{out}/scores")
-    return spark.read.parquet(f"{out}/scores")
+    return _write_agreement(_kept(profiles_of(banded, means), out), ["file_name", "line_no"], k, MEASURES, out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.latest import latest_versions
@@ -41,6 +41,32 @@ SELECT * EXCLUDE (r) FROM (
 ) WHERE r = 1
 """
 
+# DuckDB text of season_standings over views named box_scores, games and teams.
+SEASON_STANDINGS_SQL = """
+WITH latest AS (
+  SELECT game_id, team_id, pts, row_number() OVER (PARTITION BY game_id, team_id, player_id ORDER BY ingested_at DESC) AS r
+  FROM box_scores
+), scores AS (
+  SELECT game_id, team_id, sum(pts) AS score FROM latest WHERE r = 1 GROUP BY game_id, team_id HAVING sum(pts) IS NOT NULL
+), played AS (
+  SELECT g.season, g.home_team_id, g.visitor_team_id, h.score AS home, v.score AS visitor
+  FROM games g
+  JOIN scores h ON h.game_id = g.game_id AND h.team_id = g.home_team_id
+  JOIN scores v ON v.game_id = g.game_id AND v.team_id = g.visitor_team_id
+), sides AS (
+  SELECT season, home_team_id AS team_id, home AS own, visitor AS other FROM played
+  UNION ALL SELECT season, visitor_team_id, visitor, home FROM played
+), sums AS (
+  SELECT season, team_id, count(*) AS games, count(*) FILTER (WHERE own > other) AS wins,
+         count(*) FILTER (WHERE own < other) AS losses, count(*) FILTER (WHERE own = other) AS draws,
+         sum(own) AS points_for, sum(other) AS points_against
+  FROM sides GROUP BY season, team_id
+)
+SELECT s.season, s.team_id, t.abbreviation, games, wins, losses, draws, points_for, points_against,
+       CAST(rank() OVER (PARTITION BY s.season ORDER BY wins DESC) AS INTEGER) AS place
+FROM sums s LEFT JOIN teams t ON t.team_id = s.team_id
+"""
+
 
 def namesake_report(spark: SparkSession, folder: str) -> DataFrame:
     """Names that belong to more than one player id (they merge in name joins)."""
@@ -74,3 +100,39 @@ def approx_distinct_players_by_team(spark: SparkSession, folder: str, rsd: float
 def box_scores_current(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every (game, team, player) line, all columns unchanged."""
     return latest_versions(load(spark, folder, "box_scores"), LINE_KEY, "ingested_at")
+
+
+def season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every season's teams by games won, from the latest box-score lines.
+
+    A game counts once both teams have a score. Teams with equal wins share a
+    place. Lines are dealt by game, so their latest versions and the teams'
+    scores come out of one shuffle.
+    """
+    box = load(spark, folder, "box_scores").select(*LINE_KEY, "pts", "ingested_at").repartition("game_id")
+    lines = box.groupBy(*LINE_KEY).agg(F.max_by("pts", "ingested_at").alias("pts"))
+    scores = lines.groupBy("game_id", "team_id").agg(F.sum("pts").alias("score")).where("score is not null")
+    games = load(spark, folder, "games").select("game_id", "season", "home_team_id", "visitor_team_id")
+    teams = scores.groupBy("game_id").agg(F.map_from_entries(F.collect_list(F.struct("team_id", "score"))).alias("of"))
+    played = games.join(teams, "game_id").selectExpr(
+        "season", "home_team_id", "visitor_team_id",
+        "try_element_at(of, home_team_id) as home", "try_element_at(of, visitor_team_id) as visitor",
+    ).where("home is not null and visitor is not null")
+    sides = played.selectExpr(
+        "season",
+        "inline(array(named_struct('team_id', home_team_id, 'own', home, 'other', visitor),"
+        " named_struct('team_id', visitor_team_id, 'own', visitor, 'other', home)))",
+    )
+    sums = sides.groupBy("season", "team_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.expr("own > other")).alias("wins"),
+        F.count_if(F.expr("own < other")).alias("losses"),
+        F.count_if(F.expr("own = other")).alias("draws"),
+        F.sum("own").alias("points_for"),
+        F.sum("other").alias("points_against"),
+    )
+    place = F.rank().over(Window.partitionBy("season").orderBy(F.col("wins").desc())).alias("place")
+    names = load(spark, folder, "teams").select("team_id", "abbreviation")
+    return sums.join(names, "team_id", "left").select(
+        "season", "team_id", "abbreviation", "games", "wins", "losses", "draws", "points_for", "points_against", place
+    )

@@ -251,7 +251,9 @@ def starter_archetypes_from_export(
     from cohortlab.sources.exports import box_score_lines
 
     out = output or run_folder(spark, "starter_archetypes_export")
-    rows = box_score_lines(load(spark, folder, "raw_files")).withColumnRenamed("min", "minutes")
+    # The text is parsed once; every later step reads the typed table.
+    box_score_lines(load(spark, folder, "raw_files")).withColumnRenamed("min", "minutes").write.parquet(f"{out}/box_scores")
+    rows = spark.read.parquet(f"{out}/box_scores")
     complete = rows.where(all_present(COMPLETE))
     starters = complete.where(F.col("start_position").isNotNull())
     bench = complete.where(F.col("start_position").isNull())

@@ -25,6 +25,7 @@ CASES = [
     ("player_season_means", players.player_season_means, players.PLAYER_SEASON_MEANS_SQL),
     ("player_start_bench_counts", starters.player_start_bench_counts, players.PLAYER_START_BENCH_COUNTS_SQL),
     ("box_scores_current", players.box_scores_current, players.BOX_SCORES_CURRENT_SQL),
+    ("season_standings", players.season_standings, players.SEASON_STANDINGS_SQL),
 ]
 
 

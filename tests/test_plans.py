@@ -48,7 +48,7 @@ def test_top_scorers_limit_each_group_before_the_shuffle(spark, small):
 
 def test_per_group_solve_is_the_only_python(spark, small):
     plan = _plan(facilitators.facilitator_tiers_all_teams(spark, small))
-    assert "FlatMapGroupsInPandas" in plan
+    assert "FlatMapGroupsInArrow" in plan
     for name in FORBIDDEN:
         assert name not in plan
 

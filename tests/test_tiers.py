@@ -7,6 +7,7 @@ import pytest
 
 from cohortlab.operators.exact_split import best_labels
 from cohortlab.plans import facilitators
+from cohortlab.sources.tables import load
 
 # Ten players, in scoring order, with usage and assists per game; ppg is any
 # strictly falling value. Expected tiers are the known answer for this roster.
@@ -90,3 +91,43 @@ def test_equal_assists_centres_get_different_tiers(spark):
     members, _ = facilitators.tiers(top, [], 3)
     got = {r.player_id: r.tier for r in members.collect()}
     assert got[1] == got[2] == "Primary" and got[3] == got[4] == "Secondary" and got[5] == "Tertiary"
+
+
+def test_larger_groups_are_split_exactly():
+    # Three tight bunches, and one line of points where the best cuts are known.
+    rng = np.random.default_rng(1)
+    bunches = np.vstack([rng.normal(c, 0.1, size=(8, 2)) for c in ((0, 0), (5, 0), (0, 5))])
+    labels = best_labels(bunches, 3)
+    assert [len(set(labels[i : i + 8])) for i in (0, 8, 16)] == [1, 1, 1] and len(set(labels)) == 3
+    line = np.array([[float(i), 0.0] for i in range(18)])
+    assert sorted(np.bincount(best_labels(line, 3))) == [6, 6, 6]
+
+
+def test_members_need_one_scan_and_one_python_pass(spark, small):
+    plan = facilitators.facilitator_tiers_all_teams(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("FlatMapGroupsIn") == 1
+
+
+def test_team_profiles_follow_from_the_tiers(spark, small):
+    primary = {}
+    for r in facilitators.facilitator_tiers_all_teams(spark, small).where("tier = 'Primary'").collect():
+        primary.setdefault((r.team, r.season), []).append((r.usg_pct, r.apg))
+    centres = {key: np.mean(rows, axis=0) for key, rows in primary.items()}
+    profiles = facilitators.team_facilitator_profile(spark, small).collect()
+    assert len(profiles) == len(centres)
+    for r in profiles:
+        league = np.mean([c for (_, season), c in centres.items() if season == r.season], axis=0)
+        assert (r.usg_pct, r.apg) == pytest.approx(tuple(centres[r.team, r.season]))
+        assert (r.league_usg_pct, r.league_apg) == pytest.approx(tuple(league)) and r.players == len(primary[r.team, r.season])
+
+
+def test_league_tiers_are_ordered_by_closeness_to_the_best_passer(spark, small, tmp_path):
+    names = ("A", "B", "C", "D", "E")
+    rows = facilitators.league_facilitator_tiers(spark, small, names, output=str(tmp_path / "out"))
+    complete = load(spark, small, "roster").where("usg_pct is not null and apg is not null")
+    assert rows.count() == complete.count()
+    best = {r.season: r.best for r in complete.groupBy("season").agg({"apg": "max"}).toDF("season", "best").collect()}
+    gaps = {}
+    for r in spark.read.parquet(str(tmp_path / "out/centres")).orderBy("season", "tier").collect():
+        gaps.setdefault(r.season, []).append(best[r.season] - r.apg)
+    assert all(len(g) == 5 and g == sorted(g) for g in gaps.values()) and set(gaps) == set(best)
