@@ -10,8 +10,9 @@ links are joined into components.
 
 Spark deals out the nodes: rows are range-partitioned by node and a random
 number, so a node that holds a large share of all documents is spread over many
-tasks. A group of near copies that no branching can part is compared in blocks
-that all contain its central document, and differently in every tree.
+tasks. Large groups that share documents are merged and compared as a whole: first
+in blocks that all contain a central document, then every document that this
+leaves apart from the largest component is compared with all others.
 """
 
 from __future__ import annotations
@@ -21,19 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import components
 from cohortlab.llm.storage import possible, sorted_runs, table, written
-from cohortlab.llm.text import BY_SPACE, mix, multipliers, row_slices, shingles, text_bytes, words
+from cohortlab.llm.text import BY_SPACE, mix, multipliers, row_slices, shingles, spread, text_bytes, words
 
 #: Signature length. At similarity 0.8 an estimate from it errs by 0.05 (one standard deviation).
 COORDINATES = 64
 #: How far below the threshold an estimate may lie and still be checked on full sets.
 MARGIN = 0.2
-#: Documents of a node that are compared exhaustively at once, and of a group checked together.
+#: Documents of a node that are compared exhaustively at once; larger groups of similar ones are merged over all trees.
 LEAF = 256
+#: Documents of a merged group whose full sets one step compares; larger groups take several steps.
+BLOCK = 2048
 #: Levels below a tree's first nodes.
 DEPTH = 8
 
@@ -140,22 +143,30 @@ def _compare(rows: np.ndarray, signature: np.ndarray, least: float, links: _Link
             links.join(int(rows[i]), int(rows[j]))
 
 
-def _blocks(rows: np.ndarray, signature: np.ndarray) -> Iterator[np.ndarray]:
-    """Blocks of at most LEAF rows; if there are several, each has the central row too."""
-    if len(rows) <= LEAF:
-        yield rows
-        return
-    centre = rows[_central(signature[rows])]
-    for a in range(0, len(rows), LEAF - 1):
-        yield np.union1d(rows[a : a + LEAF - 1], [centre])
+def _compare_many(rows: np.ndarray, signature: np.ndarray, least: float, links: _Links) -> None:
+    """As _compare, for any number of rows: the central row with all, then each row outside the largest component."""
+    part, label = signature[rows], np.arange(len(rows))
+    done, at = np.zeros(len(rows), bool), _central(part)
+    while True:
+        done[at] = True
+        near = np.flatnonzero(np.count_nonzero(part == part[at], axis=1) >= least)
+        joined, first = np.unique(label[near], return_index=True)
+        for j in near[first]:
+            links.join(int(rows[at]), int(rows[j]))
+        if len(joined) > 1:
+            label[np.isin(label, joined)] = label[at]
+        left = np.flatnonzero(~done & (label != np.bincount(label).argmax()))
+        if not len(left):
+            return
+        at = left[0]
 
 
 def _search(rows: np.ndarray, signature: np.ndarray, path: np.uint64, depth: int, threshold: float,
             links: _Links) -> None:
     """Branch a node until its parts are small, then compare each part exhaustively."""
     if len(rows) <= LEAF or depth == DEPTH:
-        for block in _blocks(rows, signature):
-            _compare(block, signature, (threshold - MARGIN) * COORDINATES, links)
+        compare = _compare if len(rows) <= LEAF else _compare_many
+        compare(rows, signature, (threshold - MARGIN) * COORDINATES, links)
         return
     pick = int(mix(path))
     chosen = [pick % COORDINATES]
@@ -172,7 +183,10 @@ def _search(rows: np.ndarray, signature: np.ndarray, path: np.uint64, depth: int
 
 
 def _candidate_groups(threshold: float):
-    """(group, doc_id) for documents of a node that seem similar; equal groups have equal keys."""
+    """(group, doc_id, centre) for documents of a node that seem similar; equal groups have equal keys.
+
+    Only groups of more than LEAF documents have a centre.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sorted_runs(batches, "node"):
@@ -182,7 +196,7 @@ def _candidate_groups(threshold: float):
             if not len(shared):
                 continue
             signature, ids = _matrix(part.column("signature")), part.column("doc_id").to_numpy()
-            groups, members = [], []
+            groups, members, centres = [], [], []
             for k in shared:
                 a, b = cuts[k], cuts[k + 1]
                 links = _Links(b - a)
@@ -192,52 +206,122 @@ def _candidate_groups(threshold: float):
                 order = np.argsort(roots, kind="stable")
                 for found in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
                     if len(found) > 1:
-                        for block in _blocks(found, own):
-                            docs = np.sort(ids[a + block])
-                            key = mix(np.uint64(len(docs)) + (mix(docs.astype(np.uint64))).sum())
-                            groups.append(np.full(len(docs), key.view(np.int64)))
-                            members.append(docs)
+                        docs = ids[a + found]
+                        key = mix(np.uint64(len(docs)) + (mix(docs.astype(np.uint64))).sum())
+                        groups.append(np.full(len(docs), key.view(np.int64)))
+                        members.append(docs)
+                        centre = int(docs[_central(own[found])]) if len(docs) > LEAF else None
+                        centres.append(pa.repeat(pa.scalar(centre, pa.int64()), len(docs)))
             if groups:
-                yield pa.RecordBatch.from_arrays([np.concatenate(groups), np.concatenate(members)], ["group", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(groups)), pa.array(np.concatenate(members)),
+                                                  pa.concat_arrays(centres)], ["group", "doc_id", "centre"])
 
     return run
 
 
+def _similar(sets: list[np.ndarray], label: np.ndarray, apart: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between sets of different labels: enough of them to connect all that are similar.
+
+    Only the sets marked ``apart`` are compared with all others. Two similar sets
+    share one of their rarest elements, so only sets that do are compared in full.
+    """
+    count = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), count)
+    _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+    code = rank[code]
+    code = code[np.lexsort((code, owner))]  # each set's elements, rarest first
+    start = np.cumsum(count) - count
+    rare = count - -(-percent * count // 100) + 1
+    listed = np.flatnonzero(np.arange(len(code)) - start[owner] < rare[owner])
+    listed = listed[np.argsort(code[listed], kind="stable")]
+    holders, begins = owner[listed], np.searchsorted(code[listed], np.arange(len(times) + 1))
+    label, marked = np.unique(label, return_inverse=True)[1], np.zeros(len(times), bool)
+    for i in np.argsort(-count, kind="stable"):
+        if not apart[i]:
+            continue
+        other = label != label[i]
+        if not other.any():
+            continue
+        other &= 100 * np.minimum(count, count[i]) >= percent * np.maximum(count, count[i])
+        keys = code[start[i] : start[i] + rare[i]]
+        sharing = np.zeros(len(sets), bool)
+        sharing[spread(holders, begins[keys], begins[keys + 1] - begins[keys])] = True
+        other = np.flatnonzero(other & sharing)
+        if not len(other):
+            continue
+        own = code[start[i] : start[i] + count[i]]
+        marked[own] = True
+        both = np.add.reduceat(marked[spread(code, start[other], count[other])].astype(np.int64), np.cumsum(count[other]) - count[other])
+        marked[own] = False
+        near = other[100 * both >= percent * (count[i] + count[other] - both)]
+        joined, first = np.unique(label[near], return_index=True)
+        yield from ((int(i), int(j)) for j in near[first])
+        label[np.isin(label, joined)] = label[i]
+
+
 def _confirmed(size: int, threshold: float):
-    """Links (a, b) of each group, on full sets: enough of them to connect all that are similar."""
+    """Links (a, b) of each group, on full sets, between documents that are not yet ``known`` to belong together."""
     percent = round(threshold * 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sorted_runs(batches, "group"):
-            group = part.column("group").to_numpy()
-            ids = part.column("doc_id").to_numpy()
+            group, ids, known = (part.column(c).to_numpy() for c in ("group", "doc_id", "known"))
+            apart = part.column("apart").to_numpy()
             left, right = [], []
-            for a, b in zip(*(lambda c: (c, c[1:]))([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)])):
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            for a, b in zip(cuts, cuts[1:]):
                 sets = [s for rows in row_slices(part.slice(a, b - a).combine_chunks().to_batches()[0], "text")
                         for s in _sets(rows.column("text"), size)]
-                count = np.array([len(s) for s in sets])
-                links = _Links(len(sets))
-                for i in np.argsort(-count, kind="stable"):
-                    root = links.root(int(i))
-                    other = [j for j in range(len(sets)) if links.root(j) != root
-                             and 100 * min(count[i], count[j]) >= percent * max(count[i], count[j])]
-                    if not other:
-                        continue
-                    tokens = np.concatenate([sets[j] for j in other])
-                    where = np.minimum(np.searchsorted(sets[i], tokens), len(sets[i]) - 1)
-                    both = np.add.reduceat((sets[i][where] == tokens).astype(np.int64),
-                                           np.cumsum([0, *count[other][:-1]]))
-                    for j, shared in zip(other, both):
-                        if 100 * shared >= percent * (count[i] + count[j] - shared):
-                            links.join(int(i), j)
-                            left.append(ids[a + i])
-                            right.append(ids[a + j])
+                for i, j in _similar(sets, known[a:b], apart[a:b], percent):
+                    left.append(ids[a + i])
+                    right.append(ids[a + j])
             if left:
                 yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
     return run
 
 
+def _merged(groups: DataFrame) -> DataFrame:
+    """(whole, doc_id, centre, blocks): the large groups, merged where they share documents."""
+    large = groups.where("centre is not null")
+    whole = components(large.select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("whole"))
+    centres = large.select("group", F.col("centre").alias("doc_id")).distinct().join(whole, "doc_id").groupBy("whole").agg(
+        F.mode("doc_id").alias("centre"))
+    sizes = whole.groupBy("whole").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return written(whole.join(sizes, "whole").join(centres, "whole").select("whole", "doc_id", "centre", "blocks"), "large-groups")
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def _first_steps(merged: DataFrame) -> DataFrame:
+    """(group, doc_id) of the blocks of merged groups; the central document is in all of its group's."""
+    block = F.explode(F.when(F.col("doc_id") == F.col("centre"), _every("blocks")).otherwise(F.array(_dealt("blocks"))))
+    return merged.select("whole", "doc_id", block.alias("block")).select(F.xxhash64("whole", "block").alias("group"), "doc_id")
+
+
+def _last_steps(merged: DataFrame, links: DataFrame) -> DataFrame:
+    """(group, doc_id, known, apart) that compare the documents outside a group's largest component with all of the group."""
+    found = components(links).select(F.col("node").alias("doc_id"), "component")
+    state = merged.where("blocks > 1").join(found, "doc_id", "left").select(
+        "whole", "doc_id", "blocks", F.coalesce("component", "doc_id").alias("known"))
+    sizes = state.groupBy("whole", "known").count().groupBy("whole").agg(
+        F.max_by("known", F.struct("count", "known")).alias("largest"), (F.sum("count") - F.max("count")).alias("others"))
+    state = state.join(sizes.where("others > 0"), "whole").withColumn("parts", F.ceil(F.col("others") / BLOCK).cast("int"))
+    every = state.select("*", F.explode(_every("parts")).alias("part"), _dealt("blocks").alias("block"), F.lit(False).alias("apart"))
+    others = state.where("known <> largest").select(
+        "*", _dealt("parts").alias("part"), F.explode(_every("blocks")).alias("block"), F.lit(True).alias("apart"))
+    return every.union(others.select(*every.columns)).select(F.xxhash64("whole", "part", "block").alias("group"), "doc_id", "known", "apart")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, trees: int = 12) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles, component_id and kept.
 
@@ -267,12 +351,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, tree
         _placed(trees, levels), "node long, deal int, doc_id long, signature binary")
     groups = written(
         nodes.repartitionByRange("node", "deal").sortWithinPartitions("node", "deal")
-        .mapInArrow(_candidate_groups(threshold), "group long, doc_id long").distinct(), "similar-groups")
-    texts = groups.join(possible(source, groups, "doc_id"), "doc_id")
-    if _repeats(described):
-        texts = texts.dropDuplicates(["group", "doc_id"])
-    links = texts.select("group", "doc_id", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
-        _confirmed(size, threshold), "a long, b long")
+        .mapInArrow(_candidate_groups(threshold), "group long, doc_id long, centre long").distinct(), "similar-groups")
+    repeats = _repeats(described)
+
+    def confirmed(steps: DataFrame) -> DataFrame:
+        texts = steps.join(possible(source, steps, "doc_id"), "doc_id")
+        if repeats:
+            texts = texts.dropDuplicates(["group", "doc_id", "apart"])
+        return texts.select("group", "doc_id", "known", "apart", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
+            _confirmed(size, threshold), "a long, b long")
+
+    steps, merged = groups.where("centre is null").select("group", "doc_id"), None
+    if groups.where("centre is not null").limit(1).count():
+        merged = _merged(groups)
+        steps = steps.union(_first_steps(merged))
+    links = confirmed(steps.select("group", "doc_id", F.col("doc_id").alias("known"), F.lit(True).alias("apart")))
+    if merged is not None and merged.where("blocks > 1").limit(1).count():
+        links = written(links, "first-links")
+        links = links.union(confirmed(written(_last_steps(merged, links), "last-steps")))
     joined = components(links)
     placed = distinct.join(joined, F.col("first_id") == F.col("node"), "left").select(
         *digest, F.coalesce("component", "first_id").alias("component_id"))

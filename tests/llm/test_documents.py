@@ -73,6 +73,26 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert got.where("component_id = 0").count() == 700 and got.where("kept").count() == 1
 
 
+def _on_one_template(pairs: int) -> list[tuple[int, str]]:
+    """Invented texts that share about 70 % with each other; each even one has one near copy, the next."""
+    rng = random.Random(6)
+    template, out = [f"t{i}" for i in range(170)], []
+    for i in range(pairs):
+        own = [f"own{i}x{j}" for j in range(34)]
+        copy = [*own[:-20], *(f"new{i}x{j}" for j in range(20))]
+        out += [(2 * i, " ".join(template + own)), (2 * i + 1, " ".join(template + copy))]
+    rng.shuffle(out)
+    return out
+
+
+@pytest.mark.parametrize("block", [2048, 300])
+def test_near_copies_on_a_common_template_are_all_found(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block, raising=False)
+    docs = spark.createDataFrame(_on_one_template(600), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, size=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(1200)}
+
+
 def test_bitmap_filter_keeps_all_wanted_rows(spark):
     numbers = spark.range(50_000).withColumnRenamed("id", "k")
     wanted = spark.range(0, 50_000, 101).withColumnRenamed("id", "k")
