@@ -8,9 +8,10 @@ exhaustively on signatures, with a margin below the threshold; what seems
 similar is then compared on full sets, and only confirmed links count. The
 links are joined into components.
 
-Spark deals out the nodes: rows are range-partitioned by node and a random
-number, so a node that holds a large share of all documents is spread over many
-tasks. Large groups that share documents are merged and compared as a whole: first
+Each node is dealt to one task as a whole, so links do not depend on the number
+of partitions; only signatures travel there, not texts.
+
+Large groups that share documents are merged and compared as a whole: first
 in blocks that all contain a central document, then every document that this
 leaves apart from the largest component is compared with all others.
 """
@@ -83,7 +84,11 @@ def _described(size: int):
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), COORDINATES)
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    width = 2 * COORDINATES
+    values = [np.frombuffer(c.buffers()[2], np.uint8)[np.frombuffer(c.buffers()[1], np.int32)[c.offset] :][: len(c) * width]
+              for c in chunks if len(c)]
+    return np.concatenate(values).view(np.uint16).reshape(len(column), COORDINATES)
 
 
 def _placed(trees: int, levels: int):
@@ -94,17 +99,13 @@ def _placed(trees: int, levels: int):
             if not batch.num_rows:
                 continue
             signature, rows = _matrix(batch.column("signature")), np.arange(batch.num_rows)
-            ids = batch.column("doc_id").to_numpy()
             for tree in range(trees):
                 node = np.full(len(rows), mix(np.uint64(tree + 1)), np.uint64)
                 for _ in range(levels):
                     value = signature[rows, (node % np.uint64(COORDINATES)).astype(np.int64)]
                     node = mix(node + value.astype(np.uint64) * np.uint64(2) + np.uint64(1))
-                deal = mix(ids.astype(np.uint64) * np.uint64(2 * tree + 1) + node)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node.view(np.int64)), pa.array((deal >> np.uint64(33)).astype(np.int32)),
-                     batch.column("doc_id"), batch.column("signature")],
-                    ["node", "deal", "doc_id", "signature"])
+                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column("doc_id"), batch.column("signature")],
+                                                 ["node", "doc_id", "signature"])
 
     return run
 
@@ -348,9 +349,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, tree
     # Unlike documents share a coordinate about once in eight times, so this many levels leave some thousands a node.
     levels = max(1, math.ceil(math.log(max(count, 2) / 4096, 8)))
     nodes = distinct.select(F.col("first_id").alias("doc_id"), "signature").mapInArrow(
-        _placed(trees, levels), "node long, deal int, doc_id long, signature binary")
+        _placed(trees, levels), "node long, doc_id long, signature binary")
     groups = written(
-        nodes.repartitionByRange("node", "deal").sortWithinPartitions("node", "deal")
+        nodes.repartition("node").sortWithinPartitions("node", "doc_id")
         .mapInArrow(_candidate_groups(threshold), "group long, doc_id long, centre long").distinct(), "similar-groups")
     repeats = _repeats(described)
 

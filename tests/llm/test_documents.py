@@ -93,6 +93,20 @@ def test_near_copies_on_a_common_template_are_all_found(spark, monkeypatch, bloc
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(1200)}
 
 
+def test_near_copies_do_not_depend_on_the_number_of_partitions(spark):
+    docs = spark.createDataFrame(_on_one_template(100), "doc_id long, text string").coalesce(1)
+    changed = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        got = near_duplicates.near_duplicates(docs, size=2).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(200)}
+
+
 def test_bitmap_filter_keeps_all_wanted_rows(spark):
     numbers = spark.range(50_000).withColumnRenamed("id", "k")
     wanted = spark.range(0, 50_000, 101).withColumnRenamed("id", "k")
