@@ -38,8 +38,10 @@ MARGIN = 0.2
 LEAF = 256
 #: Documents of a merged group whose full sets one step compares; larger groups take several steps.
 BLOCK = 2048
-#: Levels below a tree's first nodes.
-DEPTH = 8
+#: Documents of an average first node of a tree: each level above it costs recall, and so more trees.
+NODE = 1 << 17
+#: Levels below a tree's first nodes; what they leave together is compared exhaustively.
+DEPTH = 4
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -91,6 +93,26 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(values).view(np.uint16).reshape(len(column), COORDINATES)
 
 
+def _trees(levels: int, threshold: float, missed: float) -> int:
+    """How many trees leave at most a share of ``missed`` of the pairs at the threshold apart in all of them.
+
+    A pair agrees in a binomial number of coordinates. It stays together in each
+    of ``levels`` branchings with that share as its chance, and then along some
+    path of the DEPTH levels that follow 1/threshold coordinates each.
+    """
+    agree = np.arange(COORDINATES + 1) / COORDINATES
+    odds = np.array([math.comb(COORDINATES, k) * threshold**k * (1 - threshold) ** (COORDINATES - k) for k in range(COORDINATES + 1)])
+    together = np.ones(len(agree))
+    for _ in range(DEPTH):
+        one = agree * together
+        together = 1 - (1 - one) * (1 - min(1, 1 / threshold - 1) * one)
+    apart = 1 - agree**levels * together
+    seen, trees = agree >= threshold - MARGIN, 1
+    while (odds * apart**trees)[seen].sum() > missed:
+        trees += 1
+    return trees
+
+
 def _placed(trees: int, levels: int):
     """Each document once per tree, with the node that ``levels`` branchings lead to."""
 
@@ -323,7 +345,7 @@ def _last_steps(merged: DataFrame, links: DataFrame) -> DataFrame:
     return every.union(others.select(*every.columns)).select(F.xxhash64("whole", "part", "block").alias("group"), "doc_id", "known", "apart")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, trees: int = 12) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, missed: float = 0.001) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles, component_id and kept.
 
     Documents are linked if the Jaccard similarity of their sets of ``size``
@@ -336,8 +358,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, tree
     its result. Rows without a doc_id have no component and are kept. More
     columns of ``docs`` are ignored.
 
-    ``trees`` sets the recall: a pair at the threshold is missed by all of 12
-    trees about once in a thousand times, and more similar pairs less often.
+    ``missed`` is the share of pairs at the threshold that may never be compared;
+    more similar pairs are missed less often. The number of trees follows from
+    it and from the number of documents.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = written(source.mapInArrow(
@@ -346,10 +369,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, tree
     distinct = written(described.where("n_shingles > 0 and doc_id is not null").groupBy(*digest).agg(
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")), "distinct-sets")
     count = distinct.count()
-    # Unlike documents share a coordinate about once in eight times, so this many levels leave some thousands a node.
-    levels = max(1, math.ceil(math.log(max(count, 2) / 4096, 8)))
+    # Unlike documents share a coordinate about once in eight times, so this many levels leave about NODE a node.
+    levels = max(1, math.ceil(math.log(max(count, 2) / NODE, 8)))
     nodes = distinct.select(F.col("first_id").alias("doc_id"), "signature").mapInArrow(
-        _placed(trees, levels), "node long, doc_id long, signature binary")
+        _placed(_trees(levels, threshold, missed), levels), "node long, doc_id long, signature binary")
     groups = written(
         nodes.repartition("node").sortWithinPartitions("node", "doc_id")
         .mapInArrow(_candidate_groups(threshold), "group long, doc_id long, centre long").distinct(), "similar-groups")

@@ -107,6 +107,22 @@ def test_near_copies_do_not_depend_on_the_number_of_partitions(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(200)}
 
 
+@pytest.mark.parametrize("levels", [1, 3, 6])
+def test_similar_pairs_meet_in_some_tree_at_any_number_of_levels(levels):
+    import pyarrow as pa
+
+    rng = np.random.default_rng(levels)
+    left = rng.integers(0, 1 << 16, (4000, near_duplicates.COORDINATES), np.uint16)
+    right = np.where(rng.random(left.shape) < 0.8, left, left + np.uint16(1))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8000)), pa.array([x.tobytes() for x in [*left, *right]], pa.binary())],
+                                       ["doc_id", "signature"])
+    met = np.zeros(4000, bool)
+    for placed in near_duplicates._placed(near_duplicates._trees(levels, 0.8, 0.001), levels)([batch]):
+        node = placed.column("node").to_numpy()
+        met |= node[:4000] == node[4000:]
+    assert met.mean() >= 0.998
+
+
 def test_bitmap_filter_keeps_all_wanted_rows(spark):
     numbers = spark.range(50_000).withColumnRenamed("id", "k")
     wanted = spark.range(0, 50_000, 101).withColumnRenamed("id", "k")
