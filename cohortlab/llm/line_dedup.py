@@ -1,17 +1,19 @@
 """Line deduplication: an edit-distance join on shared segments, in DataFrame operations only.
 
 A line that repeats elsewhere in the corpus, exactly or within a few edits, is
-kept once. If two lines are at most ``edits`` edits apart and one of them is cut
-into ``edits`` + 1 segments, some segment is left whole in the other line, at a
-place that the lengths narrow down. So every line is filed under its own
-segments and under the few substrings of it that could be a segment of a line
-as long or shorter. Lines that share a key are compared by edit distance.
+kept once; longer lines may differ by more edits. If two lines are at most n
+edits apart and the shorter one is cut into n + 1 segments, some segment is left
+whole in the other line, at a place that the lengths narrow down. So every line
+is filed under its own segments and under the few substrings of it that could be
+a segment of a line as long or shorter. Lines that share a key are compared by
+edit distance.
 
 Exact copies are merged before that. Of the lines under one key only the most
 frequent one is compared with all others: near copies of one line all meet it,
 so a large group costs one comparison a line, not one a pair. Lines that it does
-not reach are then compared with the rest of their key, filed anew under all of
-their text but one small part, so no link is lost.
+not reach are then compared with the rest of their key, so no link is lost.
+Where one edit is allowed, they are filed anew for that, under all of their text
+but one small part.
 """
 
 from __future__ import annotations
@@ -23,18 +25,32 @@ from cohortlab.llm.components import components
 from cohortlab.llm.storage import possible, table, written
 
 
-def _keys(line: Column, edits: int) -> Column:
-    """Hashes of the segments and substrings that a line is filed under."""
-    length, parts, out = F.char_length(line), edits + 1, []
-    for shorter in range(edits + 1):
-        indexed = length - shorter  # length of the line that would have the segment
-        base, longer = F.floor(indexed / parts), indexed % parts  # the last segments are one longer
-        for i in range(parts):
-            start = base * i + F.greatest(F.lit(0), longer - (parts - i)) + 1
-            size = base + F.when(longer >= parts - i, 1).otherwise(0)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                out.append(F.xxhash64(F.lit(i), indexed, F.substring(line, (start + shift).cast("int"), size.cast("int"))))
-    return F.array(*out)
+#: Edits allowed in the longest lines; the number of keys grows with the cube of it.
+MOST_EDITS = 5
+
+
+def _allowed(length: Column, edits: int, edited_from: int) -> Column:
+    """Edits allowed between a line of ``length`` characters and one as long or longer."""
+    return F.least(F.lit(max(edits, MOST_EDITS)), F.floor(length / edited_from) * edits)
+
+
+def _keys(line: Column, edits: int, edited_from: int) -> Column:
+    """Hashes of the segments and substrings that a line is filed under; odd ones allow several edits."""
+    length, out, most = F.char_length(line), [], max(edits, MOST_EDITS)
+    for allowed in sorted({min(most, edits * times) for times in range(1, most + 1)} - {0}):
+        parts = allowed + 1
+        for shorter in range(parts):
+            indexed = length - shorter  # length of the line that would have the segment
+            base, longer = F.floor(indexed / parts), indexed % parts  # the last segments are one longer
+            keys = []
+            for i in range(parts):
+                start = base * i + F.greatest(F.lit(0), longer - (parts - i)) + 1
+                size = base + F.when(longer >= parts - i, 1).otherwise(0)
+                for shift in range(max(-i, shorter - (allowed - i)), min(i, shorter + allowed - i) + 1):
+                    key = F.xxhash64(F.lit(i), indexed, F.substring(line, (start + shift).cast("int"), size.cast("int")))
+                    keys.append(key.bitwiseOR(F.lit(1)) if allowed > 1 else key.bitwiseAND(F.lit(-2)))
+            out.append(F.when(_allowed(indexed, edits, edited_from) == allowed, F.array(*keys)).otherwise(F.array().cast("array<bigint>")))
+    return F.flatten(F.array(*out)) if out else F.array().cast("array<bigint>")
 
 
 def _frames(line: Column, windows: int = 16) -> Column:
@@ -54,47 +70,54 @@ def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return possible(lines, wanted, "line").join(wanted, "line").groupBy("line").agg(F.min("text").alias("text"))
 
 
-def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """The pairs (a, b) whose texts are at most ``edits`` edits apart."""
+def _near(pairs: DataFrame, texts: DataFrame, edits: int, edited_from: int) -> DataFrame:
+    """The pairs (a, b) whose texts are at most as many edits apart as the shorter one allows."""
     left, right = texts.select(F.col("line").alias("a"), F.col("text").alias("x")), texts.select(F.col("line").alias("b"), F.col("text").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(F.levenshtein("x", "y", edits) >= 0).select("a", "b")
+    allowed = _allowed(F.least(F.char_length("x"), F.char_length("y")), edits, edited_from)
+    return pairs.join(left, "a").join(right, "b").where(
+        F.levenshtein("x", "y", max(edits, MOST_EDITS)).between(F.lit(0), allowed)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 20, edited_from: int = 60) -> DataFrame:
     """(doc_id, place) of the lines of (doc_id, text) to delete: all but the first of each class.
 
     Lines of at least ``shortest`` characters are equal to their copies; those
-    of at least ``edited_from`` also to lines within ``edits`` edits, and to
-    theirs. The first line is the one of the smallest doc_id, then place
+    of at least ``edited_from`` also to lines within a few edits, and to theirs:
+    ``edits`` for each ``edited_from`` characters of the shorter line, up to
+    MOST_EDITS. The first line is the one of the smallest doc_id, then place
     (counted from 0). Shorter lines are never repeated lines.
     """
     lines = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("place", "text"))
     lines = lines.where(F.char_length("text") >= shortest).withColumn("line", F.xxhash64("text"))
-    keys = F.when(F.char_length("text") >= edited_from, _keys(F.col("text"), edits))
+    edited = F.when(F.char_length("text") >= edited_from, F.col("text"))
     kinds = written(lines.groupBy("line").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"), F.first(keys).alias("keys")), "lines")
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"), F.first(edited).alias("text")), "lines")
 
     # Lines that share a key, with the most frequent line there.
     by_key = Window.partitionBy("key")
     best = F.max(F.struct("times", "line")).over(by_key)["line"]
-    filed = kinds.select("line", "times", F.explode(F.array_distinct("keys")).alias("key"))
+    filed = kinds.where("text is not null").select(
+        "line", "times", F.explode(F.array_distinct(_keys(F.col("text"), edits, edited_from))).alias("key"))
     shared = written(filed.select("key", "line", best.alias("centre"), F.min("line").over(by_key).alias("least"),
                                   F.max("line").over(by_key).alias("most")).where("least <> most").select("key", "line", "centre"), "shared-keys")
-    texts = written(_texts(lines.select("line", "text"), shared.select("line").distinct()), "shared-lines")
+    texts = written(_texts(kinds.select("line", "text"), shared.select("line").distinct()), "shared-lines")
     pairs = shared.where("line <> centre").select(F.col("line").alias("a"), F.col("centre").alias("b")).distinct()
-    near = written(_near(pairs, texts, edits), "near-lines")
+    near = written(_near(pairs, texts, edits, edited_from), "near-lines")
     # Lines that a key's centre does not reach are compared with the other lines there.
     reached = near.select(F.col("a").alias("line"), F.col("b").alias("centre"))
     others = shared.where("line <> centre")
     open_ = written(others.join(reached, ["line", "centre"], "left_anti").select("key", "line"), "open-lines")
     there = others.join(open_.select("key").distinct(), "key", "left_semi").select("key", "line")
-    if edits == 1:  # one edit leaves all but one small part whole, so fewer lines need comparing
-        there = texts.join(there.select("line").distinct(), "line").select("line", F.explode(F.array_distinct(_frames(F.col("text")))).alias("key"))
-        open_ = there.join(open_.select("line").distinct(), "line", "left_semi")
+    # One edit leaves all but one small part whole, so fewer lines need comparing.
+    one, several = "key % 2 = 0", "key % 2 <> 0"
+    framed = texts.join(there.where(one).select("line").distinct(), "line").select(
+        F.explode(F.array_distinct(_frames(F.col("text")))).alias("key"), "line")
+    open_ = framed.join(open_.where(one).select("line").distinct(), "line", "left_semi").select("key", "line").union(open_.where(several))
+    there = framed.union(there.where(several))
     rest = open_.select("key", F.col("line").alias("a")).join(there.select("key", F.col("line").alias("b")), "key").where(
         "a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    classes = components(near.union(_near(rest, texts, edits)))
+    classes = components(near.union(_near(rest, texts, edits, edited_from)))
 
     first = F.min("first").over(Window.partitionBy("component"))
     merged = kinds.join(classes, F.col("line") == F.col("node")).select("line", first.alias("first"))

@@ -252,6 +252,24 @@ def test_repeated_lines_match_all_pairs(spark, empty, edits):
     assert line_dedup.deduplicate_lines(empty, edits).count() == 0
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(8)
+    texts, wanted = [], set()
+    for length in (70, 119, 121, 185, 250, 310, 700):
+        allowed = min(5, length // 60)
+        for changes in (allowed, allowed + 1):
+            line = "".join(rng.choice("abcdefghij ") for _ in range(length))
+            new = list(line)
+            for k in range(changes):  # spread over the line, replaced by or followed by a letter that it lacks
+                at = (2 * k + 1) * length // (2 * changes)
+                new[at] = "Z" if k % 2 else new[at] + "Z"
+            if changes == allowed:
+                wanted.add((len(texts) + 1, 0))
+            texts += [line, "".join(new)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == wanted
+
+
 def test_line_dedup_runs_without_python(docs, capsys):
     line_dedup.deduplicate_lines(docs).explain()
     assert "Python" not in (plan := capsys.readouterr().out) and "Arrow" not in plan
