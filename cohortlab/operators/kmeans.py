@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import all_present, sql_literal
+from cohortlab.sources import shared_files
 
 log = logging.getLogger(__name__)
 
@@ -197,28 +199,44 @@ class KMeansModel:
         return spark.createDataFrame(rows, T.StructType(fields))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the centres as Parquet and the layout as JSON; fails if ``path`` exists."""
-        self.centres_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/centres")
+        """Write the model to the folder ``path``; fails if a model is saved there.
+
+        Centres are a Parquet table in a folder of their own, which the file
+        ``model.json`` names once they are complete. A save that was interrupted
+        doesn't count and can be repeated.
+        """
+        centres = f"centres-{uuid.uuid4().hex}"
         meta = {
             "features": list(self.features),
             "group_cols": list(self.group_cols),
             "group_schema": self.group_schema.json(),
             "iterations": self.iterations,
             "converged": self.converged,
+            "centres": centres,
         }
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-            "errorifexists"
-        ).text(f"{path}/meta")
+        if not self.saved(spark, path):
+            self.centres_frame(spark).coalesce(1).write.parquet(f"{path}/{centres}")
+            if shared_files.publish(spark, f"{path}/model.json", json.dumps(meta)):
+                return
+        raise FileExistsError(f"a model is saved in {path}")
+
+    @staticmethod
+    def saved(spark: SparkSession, path: str) -> bool:
+        """Whether a complete model is saved in the folder ``path``."""
+        return shared_files.read_text(spark, f"{path}/model.json") is not None
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "KMeansModel":
         """Read a model written by :meth:`save`; the centres come back bit for bit."""
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        text = shared_files.read_text(spark, f"{path}/model.json")
+        if text is None:
+            raise FileNotFoundError(f"no model is saved in {path}")
+        meta = json.loads(text)
         gcols = tuple(meta["group_cols"])
         feats = tuple(meta["features"])
         centres: Centres = {}
         sizes: dict[GroupKey, list[int]] = {}
-        rows = spark.read.parquet(f"{path}/centres").orderBy(*gcols, "cluster").collect()
+        rows = spark.read.parquet(f"{path}/{meta['centres']}").orderBy(*gcols, "cluster").collect()
         for r in rows:
             g = tuple(r[c] for c in gcols)
             centres.setdefault(g, []).append(tuple(r[f] for f in feats))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators.latest import latest_versions
+from cohortlab.session import run_folder
+from cohortlab.sources import current_table
 from cohortlab.sources.tables import load
 
 LINE_KEY = ["game_id", "team_id", "player_id"]
@@ -97,9 +98,15 @@ def approx_distinct_players_by_team(spark: SparkSession, folder: str, rsd: float
     return box.groupBy("team_id").agg(F.approx_count_distinct("player_id", rsd).alias("approx_players"))
 
 
-def box_scores_current(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of every (game, team, player) line, all columns unchanged."""
-    return latest_versions(load(spark, folder, "box_scores"), LINE_KEY, "ingested_at")
+def box_scores_current(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the landed box-score lines into the current table; return it, all columns unchanged.
+
+    It holds the latest version of every (game, team, player) line. With the
+    ``output`` of an earlier run the lines are merged into that run's table.
+    """
+    table = f"{output or run_folder(spark, 'box_scores_current')}/table"
+    current_table.merge_latest(load(spark, folder, "box_scores"), table, LINE_KEY, "ingested_at")
+    return current_table.read(spark, table)
 
 
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,14 +6,10 @@ neither loses nor repeats input:
 
 * Stateless jobs (ingest, scoring) append through the Parquet file sink, whose
   commit log makes each micro-batch land exactly once.
-* Merge-style jobs (upsert, top scorers) reduce each micro-batch to its own
-  answer and append it with the batch id through ``foreachBatch``. Latest
-  version per key and top k per group are decomposable, so the table's current
-  state is the same reduction over the appended batches; a replayed batch
-  appends rows that reduce away.
-* Running means keep per-name sums in Spark's checkpointed state store and
-  append each batch's changed names with the batch id; the current value is
-  the one from the latest batch.
+* Merge-style jobs (upsert, running means, top scorers) merge each micro-batch
+  into a current table (:mod:`cohortlab.sources.current_table`) that is right
+  when read as it is. It records the stream's last batch, so a batch that a
+  restart delivers again changes nothing.
 
 Each ``*_stream`` function starts the query and returns it; the ``run_*``
 helpers drive a query over all input available now and wait for it.
@@ -22,17 +18,16 @@ helpers drive a query over all input available now and wait for it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.operators import kmeans
-from cohortlab.operators.latest import latest_versions
 from cohortlab.plans import cohorts, facilitators, heights, players, starters
 from cohortlab.session import run_folder
-from cohortlab.sources import exports
+from cohortlab.sources import current_table, exports
 from cohortlab.sources.tables import load, stream
 
 BATCH = "batch_id"
@@ -44,15 +39,15 @@ def _append_file_sink(df: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start(table)
 
 
-def _append_batches(
-    df: DataFrame, table: str, checkpoint: str, reduce, available_now: bool, mode: str = "append"
+def _merge_batches(
+    df: DataFrame, checkpoint: str, merge: Callable[..., None], available_now: bool, mode: str = "append"
 ) -> StreamingQuery:
-    """Append ``reduce(batch)`` with its batch id for every micro-batch."""
+    """Call ``merge(batch, stream=, batch_id=)`` for every micro-batch."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, stream=checkpoint, batch_id=batch_id)
 
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(each)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -84,71 +79,35 @@ def box_score_stream_ingest(spark: SparkSession, folder: str, output: str | None
 
 def box_score_upsert_stream(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge streamed box-score rows into the current table by game, team and player."""
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        return latest_versions(batch, players.LINE_KEY, "ingested_at")
-
-    return _append_batches(rows, table, checkpoint, reduce, available_now)
-
-
-def current_box_scores(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
-    """The current version of every line in an upserted table.
-
-    With ``snapshot`` (written by :func:`compact_box_scores`) only the batches
-    appended after it are merged into it; the batch-id filter reaches the
-    Parquet scan, so files of older batches are skipped.
-    """
-    return _current_with_batches(spark, table, snapshot).drop(BATCH)
-
-
-def _current_with_batches(spark: SparkSession, table: str, snapshot: str | None) -> DataFrame:
-    changes = spark.read.parquet(table)
-    if snapshot is not None:
-        base = spark.read.parquet(snapshot)
-        upto = base.agg(F.max(BATCH)).first()[0]
-        if upto is not None:
-            changes = base.unionByName(changes.where(F.col(BATCH) > F.lit(upto)))
-    return latest_versions(changes, players.LINE_KEY, "ingested_at")
-
-
-def compact_box_scores(spark: SparkSession, table: str, snapshot: str | None, output: str) -> None:
-    """Write the current table, with each row's batch id, as a new snapshot folder.
-
-    Readers then pass ``output`` as the snapshot and merge only later batches.
-    The change table and older snapshots are left in place for their owner to
-    retire.
-    """
-    _current_with_batches(spark, table, snapshot).write.mode("errorifexists").parquet(output)
+    merge = partial(current_table.merge_latest, path=table, keys=players.LINE_KEY, version="ingested_at")
+    return _merge_batches(rows, checkpoint, merge, available_now)
 
 
 def box_score_stream_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the box-score feed of ``folder`` as a stream; return the current table."""
     out = output or run_folder(spark, "box_score_stream_upsert")
     run(box_score_upsert_stream(stream(spark, folder, "box_scores"), f"{out}/table", f"{out}/checkpoint"))
-    return current_box_scores(spark, f"{out}/table")
+    return current_table.read(spark, f"{out}/table")
 
 
 # -- running player means ----------------------------------------------------------
 
 
 def player_means_stream(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-name means current in the state store; append changed names per batch."""
-    means = heights.player_means_of(rows)
-    return _append_batches(means, table, checkpoint, lambda batch: batch, available_now, mode="update")
+    """Keep per-name means in the state store, and the changed names' means current in the table."""
 
+    def merge(batch: DataFrame, stream: str, batch_id: int) -> None:
+        numbered = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        current_table.merge_latest(numbered, table, ["player_name"], BATCH, stream, batch_id)
 
-def current_player_means(spark: SparkSession, table: str) -> DataFrame:
-    """Each name's means as of the latest batch that changed them."""
-    cols = ["rows", *heights.MEASURES]
-    latest = spark.read.parquet(table).groupBy("player_name").agg(F.max_by(F.struct(*cols), BATCH).alias("_m"))
-    return latest.select("player_name", *[f"_m.{c}" for c in cols])
+    return _merge_batches(heights.player_means_of(rows), checkpoint, merge, available_now, mode="update")
 
 
 def stream_player_means(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Running box-score means per player name over the streamed feed."""
     out = output or run_folder(spark, "stream_player_means")
     run(player_means_stream(stream(spark, folder, "box_scores"), f"{out}/table", f"{out}/checkpoint"))
-    return current_player_means(spark, f"{out}/table")
+    return current_table.read(spark, f"{out}/table").drop(BATCH)
 
 
 # -- top scorers -------------------------------------------------------------------
@@ -159,34 +118,26 @@ _TOP_COLS = ["team", "season", "player_id", "player_name", "ppg", "usg_pct", "ap
 def top_scorers_stream(
     rows: DataFrame, table: str, checkpoint: str, n: int = facilitators.TOP_N, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each micro-batch's top n per (team, season)."""
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        cands = facilitators.candidates(batch).select(*_TOP_COLS)
-        return facilitators.top_scorers(cands, ["team", "season"], n).withColumnRenamed("scoring_rank", "_batch_rank")
-
-    return _append_batches(rows, table, checkpoint, reduce, available_now)
+    """Keep the top n of every (team, season) current in the table.
 
+    A group's top n is within its old top n and the batch, so nothing else is kept.
+    """
+    groups = ["team", "season"]
 
-def current_top_scorers(spark: SparkSession, table: str, n: int = facilitators.TOP_N) -> DataFrame:
-    """Top n per (team, season) over all appended batches.
+    def resolve(both: DataFrame) -> DataFrame:
+        top = facilitators.top_scorers(both, [current_table.BUCKET, *groups], n)
+        rank = F.col("scoring_rank").cast("int").alias("scoring_rank")
+        return top.select(*groups, rank, *_TOP_COLS[2:], current_table.BUCKET).repartition(current_table.BUCKET)
 
-    A group's top n is within the union of each batch's top n. Rows carry their
-    batch id and rank within the batch, so a replayed batch collapses onto its
-    first write while copies delivered in the feed itself stay separate rows.
-    """
-    seen = spark.read.parquet(table).distinct().drop(BATCH, "_batch_rank")
-    top = facilitators.top_scorers(seen, ["team", "season"], n)
-    return top.select(
-        "team", "season", F.col("scoring_rank").cast("int"), "player_id", "player_name", "ppg", "usg_pct", "apg"
-    )
+    merge = partial(current_table.merge, path=table, keys=groups, resolve=resolve)
+    return _merge_batches(facilitators.candidates(rows).select(*_TOP_COLS), checkpoint, merge, available_now)
 
 
 def stream_top_scorers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every team's ten top scorers per season, kept current over the streamed roster."""
     out = output or run_folder(spark, "stream_top_scorers")
     run(top_scorers_stream(stream(spark, folder, "roster"), f"{out}/table", f"{out}/checkpoint"))
-    return current_top_scorers(spark, f"{out}/table")
+    return current_table.read(spark, f"{out}/table")
 
 
 # -- scoring against fixed models ----------------------------------------------------
@@ -201,12 +152,8 @@ def scoring_stream(
 
 def _fixed_model(spark: SparkSession, path: str, fit: Callable[[], kmeans.KMeansModel]) -> kmeans.KMeansModel:
     """The model saved at ``path`` by an earlier start, or else a new one, which is saved there."""
-    try:
-        return kmeans.KMeansModel.load(spark, path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-    fit().save(spark, path)
+    if not kmeans.KMeansModel.saved(spark, path):
+        fit().save(spark, path)
     return kmeans.KMeansModel.load(spark, path)
 
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
+from cohortlab.operators.lookup import with_possible
+from cohortlab.plans.ingest import load_export_folder
 from cohortlab.sources import exports
+from cohortlab.sources.files import read_export_lines
 
 # Every export line in these tests is made up for the test; several are
 # deliberately malformed (short, long, or with text in number fields).
@@ -87,20 +92,62 @@ def test_season_stats_blanks_become_zero(spark):
     assert r.season == 2017 and r.player_name == "Pat" and r.ast_pct == 12.5 and r.usg_pct == 0.0 and r.fg_pct == 0.0
 
 
-def test_export_files_read_as_numbered_lines(spark, tmp_path):
-    from cohortlab.sources.files import read_export_lines, write_result
-
-    base = tmp_path / "exports"
-    (base / "all_seasons").mkdir(parents=True)
-    (base / "all_seasons" / "part-0.csv").write_text('h,name,t,a,height\r\n0,"Ann, B",X,1,190.5\r\n1,Cy,Y,2,201\n')
-    lines = read_export_lines(spark, str(base))
-    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
-    assert got == [
-        ("all_seasons/part-0.csv", 1, "h,name,t,a,height"),
-        ("all_seasons/part-0.csv", 2, '0,"Ann, B",X,1,190.5'),
-        ("all_seasons/part-0.csv", 3, "1,Cy,Y,2,201"),
-    ]
-    heights = exports.height_lines(lines)
-    assert sorted((r.player_name, r.height) for r in heights.collect()) == [("Ann, B", 190.5), ("Cy", 201.0)]
-    write_result(heights, str(tmp_path / "out"))
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+def _write_files(base, files):
+    for name, text in files.items():
+        (base / name).parent.mkdir(parents=True, exist_ok=True)
+        (base / name).write_bytes(text.encode())
+
+
+@pytest.mark.parametrize("split", ["300b", "1m"])
+def test_lines_of_split_files_are_numbered(spark, tmp_path, split):
+    texts = {
+        "all_seasons/part-0.csv": 'h,name,t,a,height\r\n0,"Ann, B",X,1,190.5\r\n\r\n1,Cy,Y,2,201\n',
+        "all_seasons/a b+c%20é.csv": "".join(f"{i},{'x' * (i * 7 % 90)}\n" for i in range(500)) + "no line ending",
+        "player_data/all_seasons/deep.csv": "\n\n",
+        "player_data/empty.csv": "",
+        "other/ignored.csv": "1\n",
+        "ignored.csv": "1\n",
+    }
+    _write_files(tmp_path / "in", texts)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        lines = read_export_lines(spark, str(tmp_path / "in"), ["all_seasons", "player_data"])
+        got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = []
+    for name in list(texts)[:3]:
+        rows = texts[name].replace("\r\n", "\n").removesuffix("\n").split("\n")
+        expected += [(name, i, line) for i, line in enumerate(rows, 1)]
+    assert got == sorted(expected)
+
+
+def test_folder_load_accounts_for_every_line(spark, tmp_path):
+    header = "name,year_start"
+    files = {
+        "games_details/a.csv": "\n".join([HEADER, _box_line(), _box_line(f9="N/A"), _box_line(), "", HEADER]),
+        "player_data/a.csv": f"{header}\nAnn,2016\nAnn,2016\n{header}\nCy,2001\n",
+        "player_data/b.csv": "",
+        "all_seasons/a.csv": "h,name,t,a,height\n0,Ann,X,1,190.5\nh,name,t,a,height\n",
+    }
+    _write_files(tmp_path / "in", files)
+    out = str(tmp_path / "out")
+    report = {r.file_name: tuple(r)[1:] for r in load_export_folder(spark, str(tmp_path / "in"), out).collect()}
+    assert report == {"games_details/a.csv": (6, 1, 3, 2), "player_data/a.csv": (5, 2, 0, 3), "player_data/b.csv": (0, 0, 0, 0),
+                      "all_seasons/a.csv": (3, 1, 0, 2)}
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/careers").collect())) == [("Ann", 2016), ("Cy", 2001)]
+    assert sorted(r.line_no for r in spark.read.parquet(f"{out}/rejected_lines").collect()) == [3, 5, 6]
+    assert spark.read.parquet(f"{out}/roster").count() == 0
+
+
+def test_header_removal_shuffles_no_other_lines(spark):
+    """Lines that only look like a header by their hash stay; the others never meet the header texts."""
+    lines = ["H1", "a", "H1", "b", "h1"]
+    raw = spark.createDataFrame([(f"f{i}", n, line if i else line + "x") for i in range(3) for n, line in enumerate(lines, 1)],
+                                "file_name string, line_no long, line string")
+    kept = exports.drop_headers(raw)
+    assert sorted({(r.line_no, r.line[0]) for r in kept.collect()}) == [(2, "a"), (4, "b"), (5, "h")] and kept.count() == 9
+    assert exports.header_rows(raw).count() == 6
+    everything = with_possible(raw, raw.select("file_name", "line"), ["file_name", "line"], "seen", megabytes=1)
+    assert everything.where("seen").count() == 15 and with_possible(raw, raw.limit(0), ["line"], "seen").where("seen").count() == 0

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from cohortlab.plans import facilitators, heights, players
-from cohortlab.sources import exports
+from cohortlab.sources import current_table, exports
 from cohortlab.sources.tables import load, stream
 from cohortlab.streaming import jobs
 from tests.conftest import rows_of
@@ -53,21 +53,21 @@ def _two_runs(spark, tmp_path, source, name, start, reader):
 
 def test_upsert_equals_latest_versions(spark, small, tmp_path):
     got = _two_runs(
-        spark, tmp_path, small, "box_scores", jobs.box_score_upsert_stream, lambda t: jobs.current_box_scores(spark, t)
+        spark, tmp_path, small, "box_scores", jobs.box_score_upsert_stream, lambda t: current_table.read(spark, t)
     )
     assert rows_of(got) == rows_of(players.box_scores_current(spark, small))
 
 
 def test_running_means_equal_batch_means(spark, small, tmp_path):
     got = _two_runs(
-        spark, tmp_path, small, "box_scores", jobs.player_means_stream, lambda t: jobs.current_player_means(spark, t)
+        spark, tmp_path, small, "box_scores", jobs.player_means_stream, lambda t: current_table.read(spark, t).drop(jobs.BATCH)
     )
     assert rows_of(got, digits=6) == rows_of(heights.player_means(spark, small), digits=6)
 
 
 def test_top_scorers_equal_batch(spark, small, tmp_path):
     got = _two_runs(
-        spark, tmp_path, small, "roster", jobs.top_scorers_stream, lambda t: jobs.current_top_scorers(spark, t)
+        spark, tmp_path, small, "roster", jobs.top_scorers_stream, lambda t: current_table.read(spark, t)
     )
     assert rows_of(got) == rows_of(facilitators.team_top_scorers_all_teams(spark, small))
 
@@ -77,18 +77,3 @@ def test_ingest_equals_batch_parse(spark, small, tmp_path):
         spark, tmp_path, small, "raw_files", jobs.box_score_ingest_stream, lambda t: spark.read.parquet(t)
     )
     assert rows_of(got) == rows_of(exports.box_score_lines(load(spark, small, "raw_files")))
-
-
-def test_upsert_compaction_keeps_the_current_table(spark, small, tmp_path):
-    staging = tmp_path / "staging"
-    staging.mkdir()
-    landing = tmp_path / "landing"
-    files = _split_table(small, "box_scores", staging, 3)
-    out = tmp_path / "out"
-    _land(files[:2], landing)
-    jobs.run(jobs.box_score_upsert_stream(stream(spark, str(landing), "box_scores"), str(out / "table"), str(out / "checkpoint")))
-    jobs.compact_box_scores(spark, str(out / "table"), None, str(out / "snapshot"))
-    _land(files[2:], landing)
-    jobs.run(jobs.box_score_upsert_stream(stream(spark, str(landing), "box_scores"), str(out / "table"), str(out / "checkpoint")))
-    got = jobs.current_box_scores(spark, str(out / "table"), snapshot=str(out / "snapshot"))
-    assert rows_of(got) == rows_of(players.box_scores_current(spark, small))
