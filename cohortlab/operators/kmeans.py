@@ -93,6 +93,12 @@ def _usable(features: list[str] | tuple[str, ...]) -> Column:
     return usable
 
 
+def weighted_points(df: DataFrame, features: list[str], groups: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The distinct feature vectors of each group, with their number of rows in ``WEIGHT``."""
+    rows = df.where(_usable(features)).select(*groups, *[F.col(f).cast("double").alias(f) for f in features])
+    return rows.groupBy(*groups, *features).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
 @dataclass(frozen=True)
 class KMeansModel:
     """Fitted centres, one list per group (the empty tuple when ungrouped)."""
@@ -287,6 +293,14 @@ def _pick(points: DataFrame, groups: list[str], feats: list[str], weight: Column
     return {tuple(r[g] for g in groups): tuple(r["_p"]) for r in rows if r["_p"] is not None}
 
 
+def next_seed(points: DataFrame, features: list[str], centres: list[tuple[float, ...]], seed: int) -> tuple[float, ...]:
+    """A k-means++ draw: a point picked by its weight times its squared distance to the nearest of ``centres``."""
+    distance = F.lit(1.0)
+    if centres:
+        distance = nearest([_name(f) for f in features], [[_num(v) for v in c] for c in centres], False).getField("d")
+    return _pick(points, [], features, F.col(WEIGHT) * distance, seed, len(centres))[()]
+
+
 def _cluster_means(
     assigned: DataFrame, groups: list[str], feats: list[str], k: int
 ) -> dict[GroupKey, dict[int, tuple[tuple[float, ...], int]]]:
@@ -349,13 +363,7 @@ def fit(
         raise ValueError("k must be at least 1")
     feats = list(features)
     groups = list(group_by)
-    points = (
-        df.where(_usable(feats))
-        .select(*groups, *[F.col(f).cast("double").alias(f) for f in feats])
-        .groupBy(*groups, *feats)
-        .agg(F.count(F.lit(1)).alias(WEIGHT))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    points = weighted_points(df, feats, groups).persist(StorageLevel.MEMORY_AND_DISK)
     stale = None
     try:
         # One pass counts each group's distinct points and draws its first

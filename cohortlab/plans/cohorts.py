@@ -9,12 +9,13 @@ scored against those centres, and both cohorts' spreads are compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import fill_zero
 from cohortlab.operators import kmeans
 from cohortlab.operators.evaluation import cluster_shares
+from cohortlab.operators.nearest_rows import nearest_rows
 from cohortlab.session import run_folder
 from cohortlab.sources.exports import career_pairs, season_stat_lines
 from cohortlab.sources.tables import load
@@ -30,6 +31,56 @@ CUTOFF = 2016
 K = 5
 SEED = 42
 
+# DuckDB text of rookie_comparables over views named players and season_stats.
+ROOKIE_COMPARABLES_SQL = """
+WITH season AS (
+  SELECT *, max(coalesce(tm = 'TOT', false)) OVER (PARTITION BY player) AS whole
+  FROM season_stats WHERE year = 2017 AND player IS NOT NULL
+), figures AS (
+  SELECT row_id, player, [coalesce(v, 0.0) FOR v IN
+    [ts_pct, orb_pct, drb_pct, trb_pct, ast_pct, stl_pct, blk_pct, tov_pct, usg_pct, fg_pct]] AS x
+  FROM season WHERE NOT whole OR tm = 'TOT'
+), rookies AS (
+  SELECT * FROM figures WHERE player IN (SELECT player_name FROM players WHERE year_start >= 2016)
+), veterans AS (
+  SELECT * FROM figures WHERE player IN (SELECT player_name FROM players WHERE year_start < 2016)
+), pairs AS (
+  SELECT r.row_id, r.player, v.row_id AS veteran_row_id, v.player AS veteran, list_distance(r.x, v.x) AS distance
+  FROM rookies r JOIN veterans v ON r.player <> v.player
+)
+SELECT row_id, player, CAST(place AS INTEGER) AS place, veteran_row_id, veteran, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY round(distance, 9), veteran_row_id) AS place FROM pairs
+) WHERE place <= 3
+"""
+
+# DuckDB text of rookie_projection over views named players and season_stats.
+ROOKIE_PROJECTION_SQL = """
+WITH marked AS (
+  SELECT *, max(coalesce(tm = 'TOT', false)) OVER (PARTITION BY player, year) AS whole
+  FROM season_stats WHERE year IS NOT NULL AND player IS NOT NULL
+), stats AS (
+  SELECT *, [coalesce(v, 0.0) FOR v IN
+    [ts_pct, orb_pct, drb_pct, trb_pct, ast_pct, stl_pct, blk_pct, tov_pct, usg_pct, fg_pct]] AS x
+  FROM marked WHERE NOT whole OR tm = 'TOT'
+), following AS (
+  SELECT player, year - 1 AS year, avg(coalesce(ast_pct, 0)) AS next_ast_pct, avg(coalesce(usg_pct, 0)) AS next_usg_pct
+  FROM stats GROUP BY ALL
+), firsts AS (
+  SELECT s.row_id, s.player, s.year, s.x, f.next_ast_pct, f.next_usg_pct
+  FROM stats s LEFT JOIN following f ON f.player = s.player AND f.year = s.year
+  WHERE EXISTS (SELECT 1 FROM players p WHERE p.player_name = s.player AND p.year_start = s.year)
+), near AS (
+  SELECT r.row_id, e.next_ast_pct, e.next_usg_pct,
+         row_number() OVER (PARTITION BY r.row_id ORDER BY round(list_distance(r.x, e.x), 9), e.row_id) AS place
+  FROM firsts r JOIN firsts e ON r.year = 2017 AND e.year < 2017 AND e.next_ast_pct IS NOT NULL
+), expected AS (
+  SELECT row_id, count(*) AS comparables, avg(next_ast_pct) AS expected_ast_pct, avg(next_usg_pct) AS expected_usg_pct
+  FROM near WHERE place <= 10 GROUP BY row_id
+)
+SELECT r.row_id, r.player, coalesce(comparables, 0) AS comparables, expected_ast_pct, expected_usg_pct, next_ast_pct, next_usg_pct
+FROM firsts r LEFT JOIN expected e ON e.row_id = r.row_id WHERE r.year = 2017
+"""
+
 # DuckDB text of career_cohorts over a view named players.
 CAREER_COHORTS_SQL = """
 SELECT DISTINCT player_name, year_start,
@@ -309,3 +360,57 @@ def cohort_shares_from_export(
     model.centres_frame(spark).select("cluster", *FEATURES, "size").write.parquet(f"{out}/centres")
     compare(rows, model).write.parquet(f"{out}/shares")
     return spark.read.parquet(f"{out}/shares")
+
+
+def season_rows(season_stats: DataFrame) -> DataFrame:
+    """One team's or, for players of several teams, the whole season's row of each player and year.
+
+    Where a player has rows of all teams together ('TOT') in a year, only those stay.
+    """
+    whole = F.max(F.col("tm").eqNullSafe("TOT")).over(Window.partitionBy("year", "player"))
+    return season_stats.where("player is not null and year is not null").withColumn("_whole", whole).where(
+        ~F.col("_whole") | F.col("tm").eqNullSafe("TOT")).drop("_whole")
+
+
+def comparables(rookies: DataFrame, veterans: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` veterans' rows nearest to each rookie's row in the ten advanced percentages."""
+    near = nearest_rows(rookies, veterans, "row_id", "player", WIDE_FEATURES, n)
+    return near.join(rookies.select("row_id", "player"), "row_id").select(
+        "row_id", "player", "place", F.col("found_key").alias("veteran_row_id"), F.col("found_name").alias("veteran"), "distance")
+
+
+def rookie_comparables(spark: SparkSession, folder: str, season: int = SEASON, cutoff: int = CUTOFF, n: int = 3) -> DataFrame:
+    """For every rookie of a season, the veterans whose advanced percentages were most alike.
+
+    Namesakes with first seasons on both sides of the cutoff are in both cohorts;
+    a player is never compared with rows of the same name.
+    """
+    rows = season_rows(load(spark, folder, "season_stats").where(F.col("year") == season)).select("row_id", "player", *fill_zero(WIDE_FEATURES))
+    pairs = cohort_pairs(load(spark, folder, "players"), cutoff)
+
+    def cohort(name: str) -> DataFrame:
+        return rows.join(pairs.where(F.col("cohort") == name), F.col("player") == F.col("player_name"), "left_semi")
+
+    return comparables(cohort("rookie"), cohort("veteran"), n)
+
+
+def rookie_projection(spark: SparkSession, folder: str, season: int = SEASON, n: int = 10) -> DataFrame:
+    """Each rookie's expected second season: the mean of what the ``n`` most similar earlier rookies did in theirs.
+
+    The rookie's own second season stands beside it, null where there is none.
+    """
+    stats = season_rows(load(spark, folder, "season_stats").where(F.col("year") <= season + 1))
+    following = stats.groupBy("player", (F.col("year") - 1).alias("year")).agg(
+        *[F.avg(F.coalesce(F.col(c), F.lit(0.0))).alias(f"next_{c}") for c in FEATURES])
+    first = load(spark, folder, "players").select(F.col("player_name").alias("player"), F.col("year_start").alias("year")).distinct()
+    rows = stats.where(F.col("year") <= season).join(first, ["player", "year"], "left_semi").select("row_id", "player", "year", *fill_zero(WIDE_FEATURES))
+    seasons = rows.join(following, ["player", "year"], "left")
+    rookies, earlier = seasons.where(F.col("year") == season), seasons.where((F.col("year") < season) & F.col("next_ast_pct").isNotNull())
+    # Earlier rookies with the same name are other people or an earlier start, and count as well.
+    near = nearest_rows(rookies.withColumn("player", F.lit("")), earlier.withColumn("player", F.lit("-")), "row_id", "player", WIDE_FEATURES, n)
+    known = earlier.select(F.col("row_id").alias("found_key"), *[F.col(f"next_{c}").alias(f"expected_{c}") for c in FEATURES])
+    expected = near.join(known, "found_key").groupBy("row_id").agg(
+        F.count("*").alias("comparables"), *[F.avg(f"expected_{c}").alias(f"expected_{c}") for c in FEATURES])
+    return rookies.join(expected, "row_id", "left").select(
+        "row_id", "player", F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"),
+        *[f"expected_{c}" for c in FEATURES], *[f"next_{c}" for c in FEATURES])

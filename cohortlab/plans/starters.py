@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import all_present
 from cohortlab.operators import kmeans
+from cohortlab.operators.cluster_counts import fit_counts
 from cohortlab.operators.evaluation import cluster_shares, pair_scores
 from cohortlab.session import run_folder
 from cohortlab.sources.tables import load
@@ -279,3 +280,12 @@ def starter_archetypes_from_export(
     )
     model.assign(sample).write.parquet(f"{out}/bench_assignments")
     return spark.read.parquet(f"{out}/bench_assignments")
+
+
+def archetype_count_comparison(spark: SparkSession, folder: str, least: int = 2, most: int = 8) -> DataFrame:
+    """Starter archetypes with ``least`` to ``most`` clusters: each one's centre, size and squared error.
+
+    The squared errors added up over a k's clusters fall with k; where the curve
+    flattens, more archetypes say little more.
+    """
+    return fit_counts(complete_starter_lines(load(spark, folder, "box_scores")), FEATURES, list(range(least, most + 1)), SEED)

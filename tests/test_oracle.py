@@ -12,6 +12,8 @@ CASES = [
     ("cohort_sizes", cohorts.cohort_sizes, cohorts.COHORT_SIZES_SQL),
     ("veteran_features", cohorts.veteran_features, cohorts.VETERAN_FEATURES_SQL),
     ("rookie_features", cohorts.rookie_features, cohorts.ROOKIE_FEATURES_SQL),
+    ("rookie_comparables", cohorts.rookie_comparables, cohorts.ROOKIE_COMPARABLES_SQL),
+    ("rookie_projection", cohorts.rookie_projection, cohorts.ROOKIE_PROJECTION_SQL),
     ("namesake_cohort_conflicts", cohorts.namesake_cohort_conflicts, cohorts.NAMESAKE_COHORT_CONFLICTS_SQL),
     ("team_top_scorers", facilitators.team_top_scorers, facilitators.TEAM_TOP_SCORERS_SQL),
     ("team_top_scorers_all_teams", facilitators.team_top_scorers_all_teams, facilitators.TEAM_TOP_SCORERS_ALL_TEAMS_SQL),
