@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import all_present
+from cohortlab.operators.kmeans_groups import fit_groups
+from cohortlab.operators.latest import latest_versions
 from cohortlab.session import run_folder
 from cohortlab.sources import current_table
 from cohortlab.sources.tables import load
@@ -143,3 +146,18 @@ def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     return sums.join(names, "team_id", "left").select(
         "season", "team_id", "abbreviation", "games", "wins", "losses", "draws", "points_for", "points_against", place
     )
+
+
+def player_game_types(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Each player's quiet, usual and big games: clusters of their own rebounds, assists and points.
+
+    Types are numbered from 0 by rising points. Only the latest version of a line
+    counts; a player with fewer different games has fewer types.
+    """
+    features = ["reb", "ast", "pts"]
+    lines = latest_versions(load(spark, folder, "box_scores").select(*LINE_KEY, *features, "minutes", "ingested_at"), LINE_KEY, "ingested_at")
+    games = lines.where((F.col("player_id") != 0) & all_present([*features, "minutes"]))
+    player = Window.partitionBy("player_id")
+    return fit_groups(games, features, k, ["player_id"]).select(
+        "player_id", (F.row_number().over(player.orderBy("pts", "cluster")) - 1).alias("game_type"), *features, F.col("size").alias("games"),
+        (F.col("size") / F.sum("size").over(player)).alias("share"))
