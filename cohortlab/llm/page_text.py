@@ -31,6 +31,8 @@ _FRAME = frozenset("head nav header footer aside form button select iframe objec
 #: Elements that do not end a line.
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Share of equal lines from which on two pages are copies, which tell nothing about their frame.
+COPY = 0.9
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Words in an element's class, id or role that mark it as no part of the main text.
 _FRAME_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
@@ -38,29 +40,41 @@ _FRAME_NAMES = frozenset("""ad ads advert advertisement advertising banner bread
     promoted related search share sharing sidebar social sponsored subscribe toolbar widget""".split())
 
 
-def _is_frame(name: str, attributes: str) -> bool:
+def _is_frame(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is no part of the main text, by its kind or by what it is called.
+
+    Outside articles one word of a class or id is enough. Articles have parts
+    such as ``article-header``, so there only a whole name counts, and a header
+    holds the title.
+    """
     if name in _FRAME:
-        return True
+        return not (in_article and name == "header")
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    return any(word in _FRAME_NAMES for found in _NAMED.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower()))
+    cut = r"\s+" if in_article else r"[^a-z]+"
+    return any(word in _FRAME_NAMES for found in _NAMED.findall(attributes) for word in re.split(cut, "".join(found).lower()))
 
 
 def page_lines(page: str | None) -> list[tuple[str, bool]]:
     """The lines of a page outside its frame, and whether each lies in an article element.
 
-    Character references are decoded and white space within a line becomes one space.
+    Character references are decoded and white space within a line becomes one
+    space. Layout elements are often named after a part of the frame that they
+    also hold, so an article inside an element that only its name marks as frame
+    counts if the page has no other.
     """
     page = page or ""
     open_: list[str] = []
-    frame_at = article_at = None  # depth of the outermost open frame and article element
+    frame_at = article_at = outer = None  # depth of the outermost open frame and article element, and of the frame around the article
+    named = inner = False  # whether the open frame is one by name only, and the open article lies in one
     out: list[tuple[str, bool]] = []
+    held: list[tuple[str, bool]] = []  # lines of articles inside named frames
     line: list[str] = []
 
     def end_line() -> None:
         text = " ".join(entities.unescape("".join(line)).split())
         if text:
-            out.append((text, article_at is not None))
+            (held if inner else out).append((text, article_at is not None))
         line.clear()
 
     at = 0
@@ -76,11 +90,12 @@ def page_lines(page: str | None) -> list[tuple[str, bool]]:
         if not tag[2]:
             if name in _VOID or tag[4].endswith("/"):
                 continue
-            if frame_at is None and _is_frame(name, tag[4]):
+            if frame_at is None and _is_frame(name, tag[4], article_at is not None):
                 end_line()
-                frame_at = len(open_)
-            elif frame_at is None and article_at is None and name in ("article", "main"):
-                article_at = len(open_)
+                frame_at, named = len(open_), name not in _FRAME and article_at is None
+            elif name in ("article", "main") and article_at is None and (frame_at is None or named):
+                article_at, inner = len(open_), frame_at is not None
+                outer, frame_at = frame_at, None
             open_.append(name)
         elif name in open_:
             while open_.pop() != name:
@@ -88,11 +103,12 @@ def page_lines(page: str | None) -> list[tuple[str, bool]]:
             if frame_at is not None and len(open_) <= frame_at:
                 frame_at = None
             if article_at is not None and len(open_) <= article_at:
-                article_at = None
+                article_at, frame_at = None, outer if inner and len(open_) > outer else None
+                named, inner = frame_at is not None, False
     if frame_at is None:
         line.append(page[at:])
         end_line()
-    return out
+    return out if any(sure for _, sure in out) else out + held
 
 
 def shared_lines(left: list[str], right: list[str]) -> set[int]:
@@ -145,43 +161,49 @@ def _closeness(a: dict, b: dict | None) -> int:
     return next((i for i, (x, y) in enumerate(zip(a["path"], b["path"])) if x != y), min(len(a["path"]), len(b["path"])))
 
 
-def _main_text(page: dict, before: dict | None, after: dict | None) -> str:
+def _main_text(page: dict, others: list[dict | None]) -> str:
+    """The page's text without the lines of the nearest of ``others`` that isn't a copy of it."""
     lines = page["lines"]
     if any(page["sure"]):
         return " ".join(text for text, sure in zip(lines, page["sure"]) if sure)
-    other = before if _closeness(page, before) >= _closeness(page, after) else after
-    shared = shared_lines(lines, other["lines"]) if _closeness(page, other) >= 0 else set()
-    return " ".join(text for i, text in enumerate(lines) if i not in shared)
+    for other in sorted(others, key=lambda other: -_closeness(page, other)):
+        if _closeness(page, other) >= 0:
+            shared = shared_lines(lines, other["lines"])
+            if len(shared) < COPY * len(lines):
+                return " ".join(text for i, text in enumerate(lines) if i not in shared)
+    return " ".join(lines)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Main texts of pages that arrive in the order of host and path."""
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
-    def out(page: dict, before: dict | None, after: dict | None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"page_id": page["page_id"], "url": page["url"], "text": _main_text(page, before, after)}],
-                                          pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())]))
+    def out(page: dict, *others: dict | None) -> dict:
+        return {"page_id": page["page_id"], "url": page["url"], "text": _main_text(page, list(others))}
 
-    before = page = None
+    page = before = earlier = None  # earlier: the last page before whose lines are not those of before
     for batch in batches:
-        done = []
         for at in range(0, batch.num_rows, 500):
+            done = []
             for after in batch.slice(at, 500).to_pylist():
                 if page is not None:
-                    done.append(out(page, before, after))
-                if before is None or page["lines"] or page["host"] != before["host"]:
-                    before = page
+                    done.append(out(page, before, earlier, after))
+                    if page["lines"]:
+                        if before is not None and before["lines"] != page["lines"]:
+                            earlier = before
+                        before = page
                 page = after
-        yield from pa.Table.from_batches(done).combine_chunks().to_batches() if done else []
+            yield pa.RecordBatch.from_pylist(done, schema)
     if page is not None:
-        yield out(page, before, None)
+        yield pa.RecordBatch.from_pylist([out(page, before, earlier)], schema)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of (page_id, url, html): the main text, its blocks joined by one space.
 
     A null or empty page has an empty text. Pages without a URL are compared
-    with each other. A page alone on its host keeps all lines outside the
-    frame. Pages are range-partitioned by host and path, so a large site is
+    with each other. A page alone on its host, or among copies of itself, keeps
+    all lines outside the frame. Pages are range-partitioned by host and path, so a large site is
     spread over many tasks; the page at the edge of a task is compared with its
     neighbour on the other side.
     """

@@ -24,6 +24,26 @@ def test_main_text(spark):
     assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_articles_inside_elements_named_after_the_frame(spark):
+    html = {
+        1: '<div class="layout has-sidebar"><div class="sidebar">Menu</div><article><div class="article-header"><h1>Title</h1></div><p>Text</p>'
+           '<div class="comments">Me too</div></article><p>Newsletter</p></div><footer>Us</footer>',
+        2: '<article><header><h1>Title</h1><nav>Up</nav></header><p class="share">Share</p><p>Text</p></article>'
+           '<div class="related"><article>Teaser</article></div>',
+        3: '<aside><article>Teaser</article></aside><p>Text</p>',
+        4: '<div id="page-header"><main>Title<div class="ad">Buy</div></main>Late</div>Text',
+    }
+    pages = spark.createDataFrame([(i, f"http://{i}.example/", h) for i, h in html.items()], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.main_text(pages).collect()} == {1: "Title Text", 2: "Title Text", 3: "Text", 4: "Title"}
+
+
+def test_copies_of_a_page_do_not_delete_each_other(spark):
+    rows = [(1, "a/1", "First"), (2, "a/1?print", "First"), (3, "a/1?second", "First"), (4, "a/2", "Other"), (5, "b/1", "Alone"), (6, "b/1", "Alone")]
+    pages = spark.createDataFrame([(i, f"http://{u}", PLAIN.format(t)) for i, u, t in rows], "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    assert got[4] == "Other" and got[3] == "First" and all(t in got[i] for i, _, t in rows)
+
+
 def test_shared_lines_keep_order():
     assert page_text.shared_lines(list("abcxd"), list("bacd")) in ({0, 2, 4}, {1, 2, 4})
     assert page_text.shared_lines(list("aab"), list("ab")) == {0, 2} and page_text.shared_lines([], ["a"]) == set()
