@@ -5,7 +5,8 @@ insults are inflected and compounded, is trained on labelled documents.
 Words that name a group of people often occur in abuse, so a plain model learns
 to reject neutral mentions. Here every labelled text that has such a term is
 also scored with the term swapped for those of the other groups, and training
-penalises the squared change of the score next to the usual loss.
+penalises the squared change of the log odds next to the usual loss. A swap
+changes all marks of the term, its first letters included.
 """
 
 from __future__ import annotations
@@ -46,11 +47,6 @@ class Model(NamedTuple):
     intercept: float
 
 
-def _hashes(terms: Sequence[str]) -> np.ndarray:
-    found = words(*text_bytes(pa.array(list(terms), pa.string())), BY_SYMBOL)
-    return found.hashes[found.first[:-1]]
-
-
 def _marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every word and of its beginnings, and the row of each."""
     data, offsets = text_bytes(texts)
@@ -93,26 +89,28 @@ def _present(vocabulary: np.ndarray):
     return run
 
 
-def train(labels: np.ndarray, texts: list[np.ndarray], size: int, groups: list[list[int]], swap_penalty: float = 10.0,
+def train(labels: np.ndarray, texts: list[np.ndarray], size: int, groups: list[list[np.ndarray]], swap_penalty: float = 1_000.0,
           ridge: float = 2e-4, steps: int = 25) -> tuple[np.ndarray, float]:
-    """Weights of ``size`` words and the intercept, by Newton's method.
-
-    ``texts`` hold the numbers of the words present in each text. The loss is
-    the mean log loss, plus half of ``ridge`` times the squared weights, plus
-    half of ``swap_penalty`` times the mean squared change of the score when a
-    term of ``groups`` in a text is swapped for another of its group.
+    """Weights of ``size`` marks and the intercept, by Newton's method.
+
+    ``texts`` hold the numbers of the marks present in each text, ``groups`` those
+    of each of their terms, its whole word first. The loss is the mean log loss,
+    plus half of ``ridge`` times the squared weights, plus half of
+    ``swap_penalty`` times the mean squared change of the log odds when a term in
+    a text is swapped for another of its group. Each swap counts once more than
+    it occurs, so terms that the texts lack are held together too.
     """
     present = np.zeros((len(texts), size + 1), np.uint8)
     present[:, -1] = 1
     for row, text in enumerate(texts):
         present[row, text] = 1
     fixed = np.diag(np.append(np.full(size, ridge), 1e-9))
-    swaps = [(a, b, (present[:, a] > present[:, b]).sum()) for group in groups for a in group for b in group if a != b]
+    swaps = [(a, b, 1 + int((present[:, a[0]] > present[:, b[0]]).sum())) for group in groups for a in group for b in group if a is not b]
     total = sum(times for *_, times in swaps)
     for a, b, times in swaps:
-        if times:
-            by = swap_penalty * times / total
-            fixed[[a, b, a, b], [a, b, b, a]] += by, by, -by, -by
+        gone, new = np.setdiff1d(a, b), np.setdiff1d(b, a)
+        at, sign = np.concatenate([gone, new]), np.repeat([-1.0, 1.0], [len(gone), len(new)])
+        fixed[np.ix_(at, at)] += swap_penalty * times / total * np.outer(sign, sign)
     weights = np.zeros(size + 1)
     for _ in range(steps):
         slope, curve = fixed @ weights, fixed.copy()
@@ -146,11 +144,11 @@ def fit(labelled: DataFrame, vocabulary: int = 1_000, at_least: int = 5,
     chosen = (rows.mapInArrow(_counted, "word long, toxic long, other long").groupBy("word")
               .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") + F.col("other") >= at_least)
               .orderBy(F.desc((toxic - other) ** 2 / both), "word").limit(vocabulary).toPandas()["word"].to_numpy(np.int64))
-    terms = [_hashes(group) for group in identity_terms]
-    known = np.unique(np.concatenate([chosen.view(np.uint64), *terms]))
+    terms = [[_marks(pa.array([term]))[0] for term in group] for group in identity_terms]
+    known = np.unique(np.concatenate([chosen.view(np.uint64), *(marks[:1] for group in terms for marks in group)]))
     found = rows.mapInArrow(_present(known), "label int, words array<int>").toPandas()
     weights, intercept = train(found["label"].to_numpy(float), [np.asarray(x, int) for x in found["words"]], len(known),
-                               [np.searchsorted(known, t).tolist() for t in terms])
+                               [[np.searchsorted(known, marks[np.isin(marks, known)]) for marks in group] for group in terms])
     return Model(known, weights, intercept)
 
 
