@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlab.plans import cohorts, facilitators, heights, players, starters
+from cohortlab.plans import audits, cohorts, facilitators, heights, players, starters
 from tests.conftest import duck, duck_rows, rows_of
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     ("player_season_means", players.player_season_means, players.PLAYER_SEASON_MEANS_SQL),
     ("player_start_bench_counts", starters.player_start_bench_counts, players.PLAYER_START_BENCH_COUNTS_SQL),
     ("box_scores_current", players.box_scores_current, players.BOX_SCORES_CURRENT_SQL),
+    ("box_score_audit", audits.box_score_audit, audits.BOX_SCORE_AUDIT_SQL),
+    ("player_identity_links", audits.player_identity_links, audits.PLAYER_IDENTITY_LINKS_SQL),
     ("season_standings", players.season_standings, players.SEASON_STANDINGS_SQL),
 ]
 
