@@ -31,9 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that occur earlier in the corpus; n_chars, if there, follows the text.
 
-    A document that loses all its lines of some length was a copy, and goes.
+    A document of which nothing but white space is left was a copy, and goes.
     """
-    left = line_dedup.deduplicate_lines(docs).where("n_deleted = 0 or n_left > 0").select(*docs.columns)
+    left = line_dedup.deduplicate_lines(docs).where(F.expr("n_deleted = 0") | F.col("text").rlike(r"\S")).select(*docs.columns)
     if "n_chars" not in docs.columns:
         return left
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
