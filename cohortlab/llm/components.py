@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortlab.llm.storage import written
 
+#: Links that one task takes. Fewer links than that need no shuffle at all.
+LINKS = 500_000
+
+
+def _link(a: str, b: str) -> Column:
+    return F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
@@ -16,21 +23,22 @@ def components(links: DataFrame) -> DataFrame:
     number of passes that grows with the logarithm of the longest chain. Links
     never reach the driver; minima are combined in each task before the
     shuffle. Nodes without a link have no row.
+
+    Links are 16 bytes, and their number doesn't grow from pass to pass, so each
+    pass has as many partitions as they fill.
     """
-    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                    .where("a <> b").distinct(), "links")
-    state = None
+    larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    edges, state = links.select(larger, smaller).where("a <> b").distinct(), None
     while True:
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        state = seen
-        both = edges.union(edges.select("b", "a"))
+        seen = Observation()
+        digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        edges = written(edges.observe(seen, F.count(F.lit(1)).alias("links"), digest.alias("digest")), "links")
+        if seen.get == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+        state = seen.get
+        dealt = edges.coalesce(max(1, -(-state["links"] // LINKS)))
+        both = dealt.select(F.inline(F.array(_link("a", "b"), _link("b", "a"))))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").where("b <> least").select("b", "least").union(least.select("a", "least"))
-        edges = written(small.select(F.col(small.columns[0]).alias("a"), F.col(small.columns[1]).alias("b"))
-                        .where("a <> b").distinct(), "links")
+        edges = large.join(least, "a").select(F.inline(F.array(_link("b", "least"), _link("a", "least")))).where("a <> b").distinct()
