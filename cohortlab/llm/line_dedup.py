@@ -18,6 +18,8 @@ but one small part.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from cohortlab.llm.storage import possible, table, written
 
 #: Edits allowed in the longest lines; the number of keys grows with the cube of it.
 MOST_EDITS = 5
+#: Megabytes of the bitmap of all segments. It serves some hundred million lines; beyond that more substrings pass.
+SEGMENT_BITMAP = 32
 
 
 def _allowed(length: Column, edits: int, edited_from: int) -> Column:
@@ -34,23 +38,52 @@ def _allowed(length: Column, edits: int, edited_from: int) -> Column:
     return F.least(F.lit(max(edits, MOST_EDITS)), F.floor(length / edited_from) * edits)
 
 
-def _keys(line: Column, edits: int, edited_from: int) -> Column:
-    """Hashes of the segments and substrings that a line is filed under; odd ones allow several edits."""
-    length, out, most = F.char_length(line), [], max(edits, MOST_EDITS)
-    for allowed in sorted({min(most, edits * times) for times in range(1, most + 1)} - {0}):
-        parts = allowed + 1
-        for shorter in range(parts):
-            indexed = length - shorter  # length of the line that would have the segment
-            base, longer = F.floor(indexed / parts), indexed % parts  # the last segments are one longer
-            keys = []
-            for i in range(parts):
-                start = base * i + F.greatest(F.lit(0), longer - (parts - i)) + 1
-                size = base + F.when(longer >= parts - i, 1).otherwise(0)
-                for shift in range(max(-i, shorter - (allowed - i)), min(i, shorter + allowed - i) + 1):
-                    key = F.xxhash64(F.lit(i), indexed, F.substring(line, (start + shift).cast("int"), size.cast("int")))
-                    keys.append(key.bitwiseOR(F.lit(1)) if allowed > 1 else key.bitwiseAND(F.lit(-2)))
-            out.append(F.when(_allowed(indexed, edits, edited_from) == allowed, F.array(*keys)).otherwise(F.array().cast("array<bigint>")))
-    return F.flatten(F.array(*out)) if out else F.array().cast("array<bigint>")
+def _once(value: Column) -> Column:
+    """``value``, worked out once a row where it stands.
+
+    Spark copies an expression to every place that uses its column, even into
+    rows generated later, but leaves one with a random number in its place.
+    """
+    return F.when(F.rand() < 0, F.lit(None)).otherwise(value)
+
+
+def _places(allowed: int, shorter: int) -> list[tuple[int, int, bool]]:
+    """(segment, shift, own) of the keys that a line has as a partner of lines ``shorter`` by so many characters.
+
+    ``own`` keys are the line's segments; the others are substrings of it that
+    could be a segment of such a line with ``allowed`` edits.
+    """
+    return [(i, shift, shorter == shift == 0) for i in range(allowed + 1)
+            for shift in range(max(-i, shorter - (allowed - i)), min(i, shorter + allowed - i) + 1)]
+
+
+def _filed(kinds: DataFrame, edits: int, edited_from: int) -> DataFrame:
+    """(line, times, key) for the segments and substrings that each line is filed under; odd keys allow several edits.
+
+    Substrings that are no line's segment are left out as far as a bitmap of all
+    segments tells, so most of them are never shuffled.
+    """
+    most = max(edits, MOST_EDITS)
+
+    def places(allowed: int, shorter: int) -> Column:
+        found = [F.struct(*[F.lit(v).alias(c) for c, v in zip(("i", "shift", "own"), place)]) for place in _places(allowed, shorter)]
+        return F.array(*found) if found else F.array().cast("array<struct<i:int,shift:int,own:boolean>>")
+
+    keys = F.array(*[F.array(*[places(allowed, shorter) for shorter in range(most + 1)]) for allowed in range(most + 1)])
+    indexed = F.floor(F.octet_length("code") / 4) - F.col("shorter")
+    # Four bytes a character, so that a substring is found without counting characters up to it.
+    rows = kinds.where("text is not null").select("line", "times", _once(F.encode("text", "UTF-32")).alias("code")).select(
+        "*", F.explode(F.array(*map(F.lit, range(most + 1)))).alias("shorter"))
+    rows = rows.withColumns({"indexed": indexed, "allowed": _allowed(indexed, edits, edited_from).cast("int")}).where("allowed >= greatest(shorter, 1)")
+    rows = rows.select("line", "times", "code", "indexed", "allowed", F.inline(F.get(F.get(keys, F.col("allowed")), F.col("shorter"))))
+    parts = F.col("allowed") + 1
+    base, longer = F.floor(F.col("indexed") / parts), F.col("indexed") % parts  # the last segments are one longer
+    start = base * F.col("i") + F.greatest(F.lit(0), longer - (parts - F.col("i"))) + 1 + F.col("shift")
+    size = base + F.when(longer >= parts - F.col("i"), 1).otherwise(0)  # as of the line that has the segment
+    key = F.xxhash64("i", "indexed", F.substring("code", (4 * start - 3).cast("int"), (4 * size).cast("int")))
+    several = F.when(F.col("allowed") > 1, key.bitwiseOR(F.lit(1))).otherwise(key.bitwiseAND(F.lit(-2)))
+    own, others = (rows.where(kind).select("line", "times", _once(several).alias("key")) for kind in ("own", "not own"))
+    return own.union(possible(others, own, "key", SEGMENT_BITMAP))
 
 
 def _frames(line: Column, windows: int = 16) -> Column:
@@ -97,9 +130,7 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 20, edited_f
     # Lines that share a key, with the most frequent line there.
     by_key = Window.partitionBy("key")
     best = F.max(F.struct("times", "line")).over(by_key)["line"]
-    filed = kinds.where("text is not null").select(
-        "line", "times", F.explode(F.array_distinct(_keys(F.col("text"), edits, edited_from))).alias("key"))
-    shared = written(filed.select("key", "line", best.alias("centre"), F.min("line").over(by_key).alias("least"),
+    shared = written(_filed(kinds, edits, edited_from).select("key", "line", best.alias("centre"), F.min("line").over(by_key).alias("least"),
                                   F.max("line").over(by_key).alias("most")).where("least <> most").select("key", "line", "centre"), "shared-keys")
     texts = written(_texts(kinds.select("line", "text"), shared.select("line").distinct()), "shared-lines")
     pairs = shared.where("line <> centre").select(F.col("line").alias("a"), F.col("centre").alias("b")).distinct()
@@ -135,15 +166,16 @@ def deduplicate_lines(docs: DataFrame, edits: int = 1, shortest: int = 20, edite
     without a doc_id are left alone. Repeated rows of a doc_id are one document
     and stay alike. Columns of ``docs`` named n_deleted or n_left are replaced.
     """
-    deleted = repeated_lines(docs, edits, shortest, edited_from).groupBy("doc_id").agg(F.collect_set("place").alias("deleted"))
-    deleted = deleted.select(F.col("doc_id").alias("deleted_from"), "deleted")
+    taken = {c.lower() for c in docs.columns}
+    places, owner = (next(n for i in count(1) if (n := "_" * i + name) not in taken) for name in ("places", "owner"))
+    deleted = repeated_lines(docs, edits, shortest, edited_from).groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("place").alias(places))
     base = docs.drop("n_deleted", "n_left")
     lines = F.split(F.col("text").cast("string"), "\n")
-    left = F.array_join(F.filter(lines, lambda line, place: ~F.array_contains("deleted", place)), "\n")
-    joined = base.join(deleted, base["doc_id"] == F.col("deleted_from"), "left")
+    left = F.array_join(F.filter(lines, lambda line, place: ~F.array_contains(places, place)), "\n")
+    joined = base.join(deleted, base["doc_id"] == F.col(owner), "left")
     long_lines = F.size(F.filter(F.split("text", "\n"), lambda line: F.char_length(line) >= shortest))
-    return joined.withColumn("text", F.when(F.col("deleted").isNull(), F.col("text")).otherwise(left)).select(
-        *base.columns, F.coalesce(F.array_size("deleted"), F.lit(0)).alias("n_deleted"),
+    return joined.withColumn("text", F.when(F.col(places).isNull(), F.col("text")).otherwise(left)).select(
+        *base.columns, F.coalesce(F.array_size(places), F.lit(0)).alias("n_deleted"),
         F.when(F.col("text").isNull(), 0).otherwise(long_lines).alias("n_left"))
 
 

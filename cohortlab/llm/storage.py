@@ -36,13 +36,17 @@ def possible(rows: DataFrame, wanted: DataFrame, key: str, megabytes: int = 1) -
     broadcast; with very many keys, more other rows pass. ``rows`` without a key
     are left out.
     """
-    slot = F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(megabytes << 23))
-    part, place = F.floor(slot / 32768), (slot % 32768).cast("int")
+    # Bit operations only: code with divisions grows too long for the JVM to compile it well.
+    slot = F.xxhash64(F.lit("slot"), F.col(key)).bitwiseAND(F.lit((1 << (megabytes.bit_length() + 22)) - 1))
+    part, place = F.shiftright(slot, 15), slot.bitwiseAND(F.lit(32767)).cast("int")
     marks = wanted.where(F.col(key).isNotNull()).select(part.alias("_part"), place.alias("_place")).groupBy("_part").agg(
         F.bitmap_construct_agg("_place").alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return rows.where(F.col(key).isNotNull()).withColumn("_part", part).join(F.broadcast(marks), "_part").where(
-        F.getbit(byte, place % 8) == 1).select(*rows.columns)
+    # Eight bytes at a time as numbers, so that looking up a bit takes no text functions.
+    numbers = F.expr("transform(sequence(0, 511), i -> cast(conv(hex(substring(_bits, i * 8 + 1, 8)), 16, -10) as bigint))")
+    bit = F.col("_place").bitwiseXOR(F.lit(56))  # the first of eight bytes is the highest
+    marked = F.get("_marks", F.shiftright("_place", 6)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) != 0
+    return rows.where(F.col(key).isNotNull()).withColumns({"_part": part, "_place": place}).join(
+        F.broadcast(marks.select("_part", numbers.alias("_marks"))), "_part").where(marked).select(*rows.columns)
 
 
 def sorted_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -9,6 +9,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -270,6 +271,14 @@ def test_longer_lines_may_differ_by_more_edits(spark):
     assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == wanted
 
 
+def test_documents_keep_columns_of_any_name_and_text_of_their_own(spark):
+    line = "one long line that every document has"
+    texts = {1: line, 2: f"{line}\nown\nwords", 3: line, 4: f"{line}\n  "}
+    docs = spark.createDataFrame([(i, t, i, i, i) for i, t in texts.items()], "doc_id long, text string, deleted int, _places int, place int")
+    left = {r.doc_id: (r.text, r.deleted, r["_places"], r.place) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {1: (line, 1, 1, 1), 2: ("own\nwords", 2, 2, 2)}
+
+
 def test_line_dedup_runs_without_python(docs, capsys):
     line_dedup.deduplicate_lines(docs).explain()
     assert "Python" not in (plan := capsys.readouterr().out) and "Arrow" not in plan
@@ -287,6 +296,21 @@ def _labelled(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, label int")
 
 
+def test_swapped_groups_keep_the_log_odds(spark):
+    # Made-up insults and neutral mentions; one group of each line is mentioned in most of the abuse.
+    rng, rows = random.Random(4), []
+    abused = [group[-1] for group in toxicity.IDENTITY_TERMS]
+    for i in range(1500):
+        toxic = int(i % 3 == 0)
+        named = [rng.choice(abused)] if rng.random() < (0.8 if toxic else 0.05) else []
+        rows.append((i, " ".join([_text(rng, 12), *named, *(["dolt"] if toxic and i % 5 else [])]), toxic))
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    swaps = [(f"ran {a} vix", f"ran {b} vix") for group in toxicity.IDENTITY_TERMS for a in group for b in group]
+    odds = [np.log(p / (1 - p)) for p in (toxicity.chances(model, pa.array(side)) for side in zip(*swaps))]
+    assert np.abs(odds[0] - odds[1]).max() < 0.2
+    assert toxicity.chances(model, pa.array(["ran dolt vix"]))[0] > 0.5
+
+
 def test_toxicity_leaves_neutral_mentions_alone(spark, empty):
     model = toxicity.fit(_labelled(spark))
     tests = spark.createDataFrame([(0, "ran tol doltishly vix"), (1, "ran tol women vix"), (2, "ran tol men vix"), (3, None), (4, ""), (5, "You DOLT!")],
