@@ -31,4 +31,6 @@ def predict_latest(rows: DataFrame, season: str, estimator: Estimator, path: str
         return None
     model = estimator.fit(rows.where(F.col(season) < last))
     model.write().save(path)
+    # A fitted model keeps a summary, which holds the session and can't always be sent to tasks; the saved one has none.
+    model = type(model).load(path)
     return model.transform(rows.where(F.col(season) == last)), model

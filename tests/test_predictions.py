@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from cohortlab.operators.prediction import FIGURES, predict_latest, with_figures
 from cohortlab.plans import predictions
 from cohortlab.sources.tables import load
 
@@ -44,6 +47,15 @@ def test_nothing_to_learn_from(spark, small, tmp_path):
         assert job(spark, folder).count() == 0
 
 
+def test_predicts_in_a_session_that_observed_rows(spark, tmp_path):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    rows = with_figures(spark.range(40).selectExpr("id", "id % 2 as season", "cast(id > 20 as double) as _label"), [F.col("id")])
+    found = predict_latest(rows, "season", LogisticRegression(featuresCol=FIGURES, labelCol="_label"), str(tmp_path / "model"))
+    assert found[0].where("prediction = _label").count() >= 18
+
+
 def test_minutes(spark):
     rows = spark.createDataFrame([("12:30",), ("7",), ("240:00",), ("x",), ("",), (None,)], "m string")
     assert [r[0] for r in rows.select(predictions.minutes_played("m")).collect()] == [12.5, 7.0, 240.0, None, None, None]
