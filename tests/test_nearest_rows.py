@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cohortlab.operators import nearest_rows as module
 from cohortlab.operators.nearest_rows import nearest_rows
 
 SCHEMA = "id long, who string, x double, y double, z double"
@@ -25,6 +26,19 @@ def test_equals_comparing_all(spark, spread):
     assert got == expected
 
 
+def test_many_blocks_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 40)
+    monkeypatch.setattr(module, "TASK_PAIRS", 20000)
+    x = np.random.default_rng(5).integers(0, 9, size=(500, 3)).astype(float)
+    x[:200] = x[0]  # more copies than one block holds
+    frame = spark.createDataFrame([(i, f"n{i}", *map(float, v)) for i, v in enumerate(x)], SCHEMA)
+    near = nearest_rows(frame, frame, "id", "who", ["x", "y", "z"], 3, pivots=4)
+    got = {(r.id, r.place): r.found_key for r in near.collect()}
+    away = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2)).round(9)
+    np.fill_diagonal(away, np.inf)
+    assert got == {(i, place): int(j) for i in range(500) for place, j in enumerate(np.argsort(away[i], kind="stable")[:3], 1)}
+
+
 def test_far_rings_are_left_out(spark):
     rows = [(i, str(i), float(1000 * (i % 10)), float(i), 0.0) for i in range(500)]
     frame = spark.createDataFrame(rows, SCHEMA)
