@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIGURES = "_figures"
+#: Rows to learn from in one task, on average. As vectors they take far more room than in their files.
+TASK_ROWS = 300_000
 
 
 def with_figures(df: DataFrame, figures: list[Column]) -> DataFrame:
@@ -26,10 +28,13 @@ def predict_latest(rows: DataFrame, season: str, estimator: Estimator, path: str
     The model is saved at ``path``. Without earlier seasons there is nothing to
     learn from, and None is returned.
     """
-    first, last = rows.agg(F.min(season), F.max(season)).first()
+    first, last, count = rows.agg(F.min(season), F.max(season), F.count("*")).first()
     if first == last:
         return None
-    model = estimator.fit(rows.where(F.col(season) < last))
+    earlier = rows.where(F.col(season) < last)
+    if count > TASK_ROWS:
+        earlier = earlier.repartition(max(count // TASK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism))
+    model = estimator.fit(earlier)
     model.write().save(path)
     # A fitted model keeps a summary, which holds the session and can't always be sent to tasks; the saved one has none.
     model = type(model).load(path)

@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from cohortlab.operators import prediction
 from cohortlab.operators.prediction import FIGURES, predict_latest, with_figures
 from cohortlab.plans import predictions
 from cohortlab.sources.tables import load
@@ -56,6 +57,21 @@ def test_predicts_in_a_session_that_observed_rows(spark, tmp_path):
     assert found[0].where("prediction = _label").count() >= 18
 
 
+def test_learns_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    class Watched(LogisticRegression):
+        def fit(self, dataset):
+            sizes.extend(r["count"] for r in dataset.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(prediction, "TASK_ROWS", 50)
+    lines = spark.range(0, 2000, 1, 1).selectExpr("id", "cast(id >= 1900 as int) as season", "cast(id % 7 > 3 as double) as _label")
+    rows = with_figures(lines, [F.col("id") % 7])
+    found = predict_latest(rows, "season", Watched(featuresCol=FIGURES, labelCol="_label"), str(tmp_path / "model"))
+    assert sum(sizes) == 1900 and max(sizes) <= 100 and found[0].count() == 100
+
+
 def test_minutes(spark):
     rows = spark.createDataFrame([("12:30",), ("7",), ("240:00",), ("x",), ("",), (None,)], "m string")
     assert [r[0] for r in rows.select(predictions.minutes_played("m")).collect()] == [12.5, 7.0, 240.0, None, None, None]
