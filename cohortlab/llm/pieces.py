@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding in batches of equal-length words.
 
-A text is cut where a word's spaces begin, which no piece crosses, and each
-word is cut into vocabulary pieces by Viterbi search. Words of equal length
+A text is cut where a word's spaces begin and between a letter and a sign that
+follows a letter in no piece. No piece crosses these places, and fewer different
+words are left. Each word is cut into vocabulary pieces by Viterbi search. Words of equal length
 advance together, one character at a time: the hashes of all their substrings
 that end there are probed in the sorted piece keys, and the best of them, over
 the whole batch at once, is stored as the way back. Characters without a piece
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from cohortlab.llm.storage import table
-from cohortlab.llm.text import Words, encoded_words, hashed, mix, row_slices, spread, text_bytes
+from cohortlab.llm.text import Words, encoded_words, hashed, letter_ends, mix, row_slices, spread, text_bytes
 
 SPACE = "▁"
 #: Slots for the answers about pairs of pieces; a newer pair takes an older one's place.
@@ -47,6 +48,7 @@ class Vocabulary(NamedTuple):
     text: np.ndarray
     start: np.ndarray
     size: np.ndarray
+    apart: bytes  # ASCII characters that no piece has after an ASCII letter
     merges: bytes | None  # a model made by merging pairs, without a space put before the text
 
 
@@ -78,11 +80,13 @@ def load(path: str) -> Vocabulary:
     for i, byte in enumerate(byte_ids):
         text[byte] = bytes([i])
     size = np.array([len(x) for x in text])
+    joined = {b for piece in pieces for a, b in zip(piece, piece[1:]) if a.isascii() and a.isalpha()}
+    apart = bytes(i for i in range(128) if chr(i) not in joined)
     by_merging = proto.trainer_spec.model_type == proto.trainer_spec.BPE
     proto.normalizer_spec.add_dummy_prefix = False
     return Vocabulary(keys[order], np.array(own)[order], np.array([proto.pieces[i].score for i in own])[order],
                       max(len(pieces[i]) for i in own), pieces, byte_ids, np.frombuffer(b"".join(text), np.uint8),
-                      np.cumsum(size) - size, size, proto.SerializeToString() if by_merging else None)
+                      np.cumsum(size) - size, size, apart, proto.SerializeToString() if by_merging else None)
 
 
 class Encoder:
@@ -174,6 +178,7 @@ class Encoder:
         begins = data == 32
         begins[1:] &= data[:-1] != 32
         begins[offsets[:-1][full]] = True
+        begins[letter_ends(data, self.vocabulary.apart)] = True
         start = np.flatnonzero(begins)
         end = np.append(start[1:], len(data))[: len(start)]
         found = Words(hashed(data.astype(np.uint16) + 1, end - start), np.searchsorted(start, offsets), start, end)
@@ -191,7 +196,8 @@ def decode(ids: np.ndarray, vocabulary: Vocabulary) -> bytes:
 
 def _encoded(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.setdefault(int(mix(vocabulary.keys).sum()), Encoder(vocabulary))
+        key = int(mix(vocabulary.keys).sum())
+        encoder = _ENCODERS[key] = _ENCODERS.get(key) or Encoder(vocabulary)
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 ids, first = encoder.texts(rows.column("text"))

@@ -7,6 +7,7 @@ entries (0: separator), so words are runs of non-zero entries, and each word's
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -95,6 +96,11 @@ def hashed(codes: np.ndarray, length: np.ndarray) -> np.ndarray:
     return mix(sums)
 
 
+def letter_ends(data: np.ndarray, apart: bytes) -> np.ndarray:
+    """Places of the bytes of ``apart`` that follow an ASCII letter."""
+    return np.flatnonzero(_IS_LETTER[data[:-1]] & np.isin(np.arange(256), list(apart))[data[1:]]) + 1
+
+
 def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, apart: bytes = b"") -> Words:
     """All words of all rows, with their byte ranges in ``data``.
 
@@ -110,7 +116,7 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, apart: bytes
     begins[firsts] = inside[firsts]
     ends[lasts] = inside[lasts]
     if apart:
-        cut = np.flatnonzero(_IS_LETTER[data[:-1]] & np.isin(np.arange(256), list(apart))[data[1:]]) + 1
+        cut = letter_ends(data, apart)
         begins[cut], ends[cut - 1] = True, True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     first = np.searchsorted(start, offsets)
@@ -125,8 +131,8 @@ def spread(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return values[np.arange(total[-1] if len(total) else 0) + np.repeat(start - total + size, size)]
 
 
-def encoded_words(data: np.ndarray, found: Words, known: dict[int, bytes], encode: Callable[[list[bytes]], list[np.ndarray]],
-                  most: int = 400_000) -> tuple[np.ndarray, np.ndarray]:
+def encoded_words(data: np.ndarray, found: Words, known: dict[int, bytes], encode: Callable[[list[bytes]], list[list[int]]],
+                  most: int = 600_000) -> tuple[np.ndarray, np.ndarray]:
     """The ids (32 bits) of all words in order, and each row's offsets into them.
 
     ``encode`` sees each distinct word once; ``known`` keeps its answers for
@@ -140,7 +146,7 @@ def encoded_words(data: np.ndarray, found: Words, known: dict[int, bytes], encod
     if new:
         raw = data.tobytes()
         texts = [raw[a:b] for a, b in zip(found.start[at[new]].tolist(), found.end[at[new]].tolist())]
-        known.update(zip([keys[i] for i in new], [np.asarray(ids, np.uint32).tobytes() for ids in encode(texts)]))
+        known.update(zip([keys[i] for i in new], [array("I", ids).tobytes() for ids in encode(texts)]))
     parts = [known[key] for key in keys]
     size = np.array([len(part) for part in parts], np.int64) // 4
     ids = spread(np.frombuffer(b"".join(parts), np.uint32), (np.cumsum(size) - size)[back], size[back])

@@ -179,6 +179,15 @@ def test_token_files_match_the_library(spark, docs, rows, empty):
     assert token_files.read_tokens(spark, folder).count() == 0
 
 
+def test_words_are_encoded_once_whatever_sign_follows():
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    text = " ".join(word + sign for word in ("onward", "Back", "é", "aside", "up") for sign in ("", ",", "%", "$$", ";"))
+    encoder = pieces.Encoder(pieces.load(str(folder / "piece_bpe_32k.model")))
+    ids, _ = encoder.texts(pa.array([text]))
+    assert ids.tolist() == encoder.model.encode(" " + text)
+    assert len(encoder.known) == 4 + 4 + 5  # words and signs; signs are only cut from ASCII letters
+
+
 @pytest.mark.parametrize("numbers", [[], [0], [255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], list(range(250, 261))])
 def test_packed_numbers_round_trip(numbers):
     control, data = token_files.pack(np.array(numbers, np.uint32))
