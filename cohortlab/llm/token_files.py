@@ -31,28 +31,47 @@ from cohortlab.session import run_folder
 
 #: Byte counts of the four numbers that a control byte describes.
 LENGTHS = np.array([[1 + (control >> shift & 3) for shift in (0, 2, 4, 6)] for control in range(256)], np.int64)
-#: Ids of words seen by this Python process, by tokenizer.
-_KNOWN: dict[int, dict[int, bytes]] = {}
+#: The encoder of this Python process and the ids of words that it has seen, by tokenizer.
+_KNOWN: dict[int, tuple[Callable[[list[bytes]], list[list[int]]], dict[int, bytes]]] = {}
 
 
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of a run of numbers below 2**32."""
+def pack_runs(ranks: np.ndarray, size: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control and data bytes of consecutive runs of numbers below 2**32, given their lengths."""
     ranks = np.asarray(ranks, "<u4")
     more = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    padded = np.zeros((len(ranks) + 3) // 4 * 4, np.uint8)
-    padded[: len(ranks)] = more
+    padded = np.zeros(int(((size + 3) // 4).sum()) * 4, np.uint8)
+    padded[_slots(size)] = more
     control = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    return control.astype(np.uint8).tobytes(), ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]].tobytes()
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]]
+    end = np.cumsum([0, *size])
+    return _cut(control.astype(np.uint8), np.cumsum([0, *(size + 3) // 4])), _cut(data, np.append(0, np.cumsum(more + np.int64(1)))[end])
+
+
+def _slots(size: np.ndarray) -> np.ndarray:
+    """Places of the numbers of all runs where each run is filled up to a multiple of four."""
+    filled = (size + 3) // 4 * 4
+    return np.arange(size.sum()) + np.repeat(np.cumsum(filled) - filled - np.cumsum(size) + size, size)
+
 
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
+    """Control and data bytes of one run of numbers below 2**32."""
+    control, data = pack_runs(ranks, np.array([len(ranks)]))
+    return control[0].as_py(), data[0].as_py()
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` numbers that ``pack`` stored."""
-    length = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
+
+def unpack(control: bytes, data: bytes, count: int | np.ndarray) -> np.ndarray:
+    """The ``count`` numbers that ``pack`` stored; of several runs joined, given all their counts, the numbers in order."""
+    length = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[_slots(np.atleast_1d(count))]
     at = np.cumsum(length) - length
     stored = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(3, np.uint8)])
-    out = np.zeros(count, np.uint32)
+    out = np.zeros(len(length), np.uint32)
     for byte in range(4):
-        out |= np.where(byte < length, stored[at + byte], 0).astype(np.uint32) << np.uint32(8 * byte)
+        longer = np.flatnonzero(length > byte)
+        out[longer] |= stored[at[longer] + byte].astype(np.uint32) << np.uint32(8 * byte)
     return out
 
 
@@ -70,6 +89,19 @@ def _reads_letters_alone(definition: str) -> bool:
         r"[\p{L}]+" in splits[0]["pattern"].get("Regex", "").split("|"))
 
 
+def letter_breaks(definition: str) -> bytes:
+    """ASCII characters before which a text can be cut after a letter, without a change of its ids.
+
+    Where runs of letters are merged on their own, these are all but letters and
+    those that follow a letter in a special token.
+    """
+    if not _reads_letters_alone(definition):
+        return b".,:;!?"
+    special = [token["content"] for token in json.loads(definition)["added_tokens"]]
+    joined = {b for text in special for a, b in zip(text, text[1:]) if a.isalpha()}
+    return bytes(i for i in range(33, 127) if not chr(i).isalpha() and chr(i) not in joined)
+
+
 def word_encoder(definition: str) -> Callable[[list[bytes]], list[list[int]]]:
     """Ids of words. Runs of letters go straight to the model, which gives the same ids in less time."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
@@ -99,14 +131,15 @@ def word_encoder(definition: str) -> Callable[[list[bytes]], list[list[int]]]:
 
 def _encoded(definition: str, end: int | None, kind: str):
     """Ids of each text as numbers of type ``kind``."""
+    breaks, name = letter_breaks(definition), zlib.crc32(definition.encode())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = word_encoder(definition), _KNOWN.setdefault(zlib.crc32(definition.encode()), {})
+        encode, known = _KNOWN[name] = _KNOWN.get(name) or (word_encoder(definition), {})
         last = np.array([] if end is None else [end], kind).tobytes()
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 data, offsets = text_bytes(rows.column("text"))
-                ids, first = encoded_words(data, words(data, offsets, AS_WRITTEN, b".,:;!?"), known, encode)
+                ids, first = encoded_words(data, words(data, offsets, AS_WRITTEN, breaks), known, encode)
                 ids = ids.astype(kind)
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id").cast(pa.int64()),
@@ -133,14 +166,14 @@ def _packed(ids: np.ndarray, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
-            rows = [rank[np.frombuffer(x, kind)] for x in batch.column("ids").to_pylist()]
-            size = np.array([len(x) for x in rows], np.int64)
-            packed = [pack(x) for x in rows]
-            yield pa.RecordBatch.from_arrays([
-                np.full(len(rows), shard, np.int32), offset + np.cumsum(size) - size, batch.column("doc_id"), size,
-                pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                ["shard", "offset", "doc_id", "n_tokens", "control", "data"])
-            offset += int(size.sum())
+            for rows in row_slices(batch, "ids"):
+                ids = rows.column("ids").to_pylist()
+                size = np.array([len(x) for x in ids], np.int64) // np.dtype(kind).itemsize
+                yield pa.RecordBatch.from_arrays([
+                    np.full(len(ids), shard, np.int32), offset + np.cumsum(size) - size, rows.column("doc_id"), size,
+                    *pack_runs(rank[np.frombuffer(b"".join(ids), kind)], size)],
+                    ["shard", "offset", "doc_id", "n_tokens", "control", "data"])
+                offset += int(size.sum())
 
     return run
 
@@ -171,28 +204,31 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int | None = N
     session.createDataFrame(list(enumerate(ranked.tolist())), "rank int, id long").coalesce(1).write.parquet(f"{path}/vocabulary")
 
 
-def _unpacked(ids: np.ndarray):
+def _unpacked(ids: np.ndarray, listed: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [ids[unpack(*x)] for x in zip(*(batch.column(c).to_pylist() for c in ("control", "data", "n_tokens")))]
-            first = np.cumsum([0, *map(len, rows)])
-            values = np.concatenate([*rows, np.zeros(0, "<u4")]).astype("<u4")
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("start"), batch.column("n_tokens"),
-                pa.array([zlib.crc32(x.tobytes()) for x in rows], pa.int64()),
-                pa.ListArray.from_arrays(first.astype(np.int32), values.view(np.int32))],
-                ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
+            for rows in row_slices(batch, "data"):
+                control, data = (b"".join(rows.column(c).to_pylist()) for c in ("control", "data"))
+                count = rows.column("n_tokens").to_numpy()
+                values, first = ids[unpack(control, data, count)], np.append(0, np.cumsum(count))
+                raw, cuts = memoryview(values.tobytes()), (4 * first).tolist()
+                columns = {c: rows.column(c) for c in ("doc_id", "start", "n_tokens")}
+                columns["ids_crc32"] = pa.array([zlib.crc32(raw[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())
+                if listed:
+                    columns["ids"] = pa.ListArray.from_arrays(first.astype(np.int32), values.view(np.int32))
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a token folder: doc_id, start (ids before it), n_tokens, ids_crc32 and ids."""
+def read_tokens(spark: SparkSession, path: str, listed: bool = True) -> DataFrame:
+    """The documents of a token folder: doc_id, start (ids before it), n_tokens, ids_crc32 and, if ``listed``, ids."""
     ids = spark.read.parquet(f"{path}/vocabulary").orderBy("rank").toPandas()["id"].to_numpy().astype("<u4")
     shards = spark.read.parquet(f"{path}/shards")  # one row per part file
     rows = spark.read.parquet(f"{path}/tokens").join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "control", "data")
-    return rows.mapInArrow(_unpacked(ids), "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * listed
+    return rows.mapInArrow(_unpacked(ids, listed), schema)
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
@@ -200,4 +236,4 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     path = run_folder(spark, "tokens")
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_tokens(table(spark, folder, "documents"), tokenizer, path, end=1)
-    return read_tokens(spark, path).drop("ids")
+    return read_tokens(spark, path, listed=False)

@@ -188,6 +188,19 @@ def test_words_are_encoded_once_whatever_sign_follows():
     assert len(encoder.known) == 4 + 4 + 5  # words and signs; signs are only cut from ASCII letters
 
 
+def test_texts_are_cut_before_signs_after_letters():
+    breaks = token_files.letter_breaks(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
+    assert set(b"%$*;,") <= set(breaks) and ord("|") not in breaks  # it follows a letter in <|endoftext|>
+
+
+def test_runs_of_numbers_are_packed_together():
+    runs = [[], [0], [255, 256, 65536, 2**24, 7], [], list(range(250, 261))]
+    size = np.array([len(run) for run in runs])
+    control, data = token_files.pack_runs(np.array(sum(runs, []), np.uint32), size)
+    assert list(zip(control.to_pylist(), data.to_pylist())) == [token_files.pack(np.array(run, np.uint32)) for run in runs]
+    assert token_files.unpack(b"".join(control.to_pylist()), b"".join(data.to_pylist()), size).tolist() == sum(runs, [])
+
+
 @pytest.mark.parametrize("numbers", [[], [0], [255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], list(range(250, 261))])
 def test_packed_numbers_round_trip(numbers):
     control, data = token_files.pack(np.array(numbers, np.uint32))
