@@ -29,7 +29,7 @@ from cohortlab.llm.storage import possible, table, written
 
 #: Edits allowed in the longest lines; the number of keys grows with the cube of it.
 MOST_EDITS = 5
-#: Megabytes of the bitmap of all segments. It serves some hundred million lines; beyond that more substrings pass.
+#: Megabytes of the bitmap of all segments. It serves some ten million lines; beyond that more substrings pass.
 SEGMENT_BITMAP = 32
 
 
@@ -83,7 +83,7 @@ def _filed(kinds: DataFrame, edits: int, edited_from: int) -> DataFrame:
     key = F.xxhash64("i", "indexed", F.substring("code", (4 * start - 3).cast("int"), (4 * size).cast("int")))
     several = F.when(F.col("allowed") > 1, key.bitwiseOR(F.lit(1))).otherwise(key.bitwiseAND(F.lit(-2)))
     own, others = (rows.where(kind).select("line", "times", _once(several).alias("key")) for kind in ("own", "not own"))
-    return own.union(possible(others, own, "key", SEGMENT_BITMAP))
+    return own.union(possible(others, own, "key", SEGMENT_BITMAP, places=3))
 
 
 def _frames(line: Column, windows: int = 16) -> Column:

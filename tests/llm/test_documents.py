@@ -131,6 +131,12 @@ def test_bitmap_filter_keeps_all_wanted_rows(spark):
     assert passed.join(wanted, "k").count() == wanted.count() and passed.count() < 2 * wanted.count()
 
 
+def test_bitmap_filter_passes_few_other_rows(spark):
+    numbers = spark.range(600_000).withColumnRenamed("id", "k")
+    passed = possible(numbers, numbers.where("k < 100000"), "k", places=3)
+    assert passed.where("k < 100000").count() == 100_000 and passed.count() < 100_500
+
+
 def test_language_on_held_out_texts(spark, empty):
     # Invented words with different letters stand for two languages.
     rng = random.Random(1)
