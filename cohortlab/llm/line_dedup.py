@@ -14,11 +14,17 @@ so a large group costs one comparison a line, not one a pair. Lines that it does
 not reach are then compared with the rest of their key, so no link is lost.
 Where one edit is allowed, they are filed anew for that, under all of their text
 but one small part.
+
+Two lines are only compared by edit distance if the numbers of their characters
+allow it, as an edit adds at most one character and takes away at most one. Few
+variants of one text that share a key but differ in some words get further.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +37,8 @@ from cohortlab.llm.storage import possible, table, written
 MOST_EDITS = 5
 #: Megabytes of the bitmap of all segments. It serves some ten million lines; beyond that more substrings pass.
 SEGMENT_BITMAP = 32
+#: Kinds of characters, by hash, that are counted before lines are compared.
+CHARACTER_KINDS = 24
 
 
 def _allowed(length: Column, edits: int, edited_from: int) -> Column:
@@ -103,9 +111,24 @@ def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return possible(lines, wanted, "line").join(wanted, "line").groupBy("line").agg(F.min("text").alias("text"))
 
 
+def _profiles(texts: DataFrame, edits: int, edited_from: int) -> DataFrame:
+    """(line, profile) of each line of ``texts``: the edits it allows, and its number of characters of each kind."""
+    kind = F.pmod(F.xxhash64("letter"), F.lit(CHARACTER_KINDS))
+    letters = texts.select("line", F.explode(F.split("text", "")).alias("letter")).select("line", kind.alias("kind"))
+    counts = letters.groupBy("line").agg(F.count("*").alias("length"), *[F.count_if(F.col("kind") == i).alias(f"n{i}") for i in range(CHARACTER_KINDS)])
+    return counts.select("line", F.struct(_allowed(F.col("length"), edits, edited_from).alias("allowed"), "length", *[
+        F.col(f"n{i}").cast("int").alias(f"n{i}") for i in range(CHARACTER_KINDS)]).alias("profile"))
+
+
+def _alike(one: str, other: str) -> Column:
+    """Whether two profiles leave it possible that their lines are as few edits apart as allowed."""
+    apart = [F.abs(F.col(f"{one}.{n}") - F.col(f"{other}.{n}")) for n in ("length", *(f"n{i}" for i in range(CHARACTER_KINDS)))]
+    return reduce(add, apart) <= 2 * F.least(f"{one}.allowed", f"{other}.allowed")
+
+
 def _near(pairs: DataFrame, texts: DataFrame, edits: int, edited_from: int) -> DataFrame:
     """The pairs (a, b) whose texts are at most as many edits apart as the shorter one allows."""
-    left, right = texts.select(F.col("line").alias("a"), F.col("text").alias("x")), texts.select(F.col("line").alias("b"), F.col("text").alias("y"))
+    left, right = (texts.select(F.col("line").alias(line), F.col("text").alias(text)) for line, text in (("a", "x"), ("b", "y")))
     allowed = _allowed(F.least(F.char_length("x"), F.char_length("y")), edits, edited_from)
     return pairs.join(left, "a").join(right, "b").where(
         F.levenshtein("x", "y", max(edits, MOST_EDITS)).between(F.lit(0), allowed)).select("a", "b")
@@ -133,7 +156,10 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 20, edited_f
     shared = written(_filed(kinds, edits, edited_from).select("key", "line", best.alias("centre"), F.min("line").over(by_key).alias("least"),
                                   F.max("line").over(by_key).alias("most")).where("least <> most").select("key", "line", "centre"), "shared-keys")
     texts = written(_texts(kinds.select("line", "text"), shared.select("line").distinct()), "shared-lines")
+    profiles = written(_profiles(texts, edits, edited_from), "line-profiles")
+    one_side, other_side = (profiles.select(F.col("line").alias(line), F.col("profile").alias(profile)) for line, profile in (("a", "s"), ("b", "t")))
     pairs = shared.where("line <> centre").select(F.col("line").alias("a"), F.col("centre").alias("b")).distinct()
+    pairs = pairs.join(one_side, "a").join(other_side, "b").where(_alike("s", "t")).select("a", "b")
     near = written(_near(pairs, texts, edits, edited_from), "near-lines")
     # Lines that a key's centre does not reach are compared with the other lines there.
     reached = near.select(F.col("a").alias("line"), F.col("b").alias("centre"))
@@ -146,8 +172,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 20, edited_f
         F.explode(F.array_distinct(_frames(F.col("text")))).alias("key"), "line")
     open_ = framed.join(open_.where(one).select("line").distinct(), "line", "left_semi").select("key", "line").union(open_.where(several))
     there = framed.union(there.where(several))
-    rest = open_.select("key", F.col("line").alias("a")).join(there.select("key", F.col("line").alias("b")), "key").where(
-        "a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = open_.withColumnRenamed("line", "a").join(one_side, "a").join(there.withColumnRenamed("line", "b").join(other_side, "b"), "key").where(
+        (F.col("a") != F.col("b")) & _alike("s", "t")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     classes = components(near.union(_near(rest, texts, edits, edited_from)))
 
     first = F.min("first").over(Window.partitionBy("component"))

@@ -307,6 +307,28 @@ def test_documents_keep_columns_of_any_name_and_text_of_their_own(spark):
     assert left == {1: (line, 1, 1, 1), 2: ("own\nwords", 2, 2, 2)}
 
 
+def test_variants_of_a_line_are_told_apart_by_their_characters(spark, monkeypatch):
+    # Made-up text: each line has other words in three places, so all share segments and none repeats another.
+    rng, near, compared = random.Random(8), line_dedup._near, []
+    words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(60)]
+    lines = []
+    for _ in range(60):
+        new = list(words)
+        for place in rng.sample(range(60), 3):
+            new[place] = "".join(rng.choice("klmnopqrstuvwxyz") for _ in range(6))
+        lines.append(" ".join(new))
+    copy = lines[7][:50] + "-" + lines[7][50:300] + "+" + lines[7][301:]
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return near(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_near", counted)
+    docs = spark.createDataFrame(list(enumerate([*lines, copy])), "doc_id long, text string")
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(60, 0)]
+    assert sum(compared) < 60
+
+
 def test_line_dedup_runs_without_python(docs, capsys):
     line_dedup.deduplicate_lines(docs).explain()
     assert "Python" not in (plan := capsys.readouterr().out) and "Arrow" not in plan
