box_score_stream_upsert: merge the first batch in one pass

Symptom: The first batch of a table was cached in full and scanned for the buckets it touches, before its rows were shuffled and merged.
Evidence: On 0.08 GB the caching stage took 19 task seconds and the shuffle then read the cache again. Only a table that already has rows needs to know the touched buckets.
Fix: The buckets are looked up, and the batch cached for that, only when the table already has a version. Later batches are merged as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1075 -> 872 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 1.79 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4707 -> 3744 s, shuffle 17.51 -> 17.51 GB, spill 14.23 -> 10.47 GB, read 39.24 -> 11.38 GB, longest task 116 -> 126 s, peak JVM execution memory of a task 940 -> 1208 MB; with hot keys, at 1 GB of input CPU 1106 -> 806 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 1.78 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -78,7 +78,6 @@ def merge(
     before is left out. ``buckets`` counts for a new table only.
     """
     spark = batch.sparkSession
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while True:
             old = _version(spark, path)
@@ -86,9 +85,10 @@ def merge(
                 return
             count = old["buckets"] if old else buckets
             bucket = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int").alias(BUCKET)
-            rows = batch.select("*", bucket)
-            touched = [str(r[0]) for r in rows.select(BUCKET).distinct().collect()]
-            if old:
+            rows, touched = batch.select("*", bucket), []
+            if old:  # the batch is read twice: for its buckets, then for its rows
+                batch.persist(StorageLevel.MEMORY_AND_DISK)
+                touched = [str(r[0]) for r in rows.select(BUCKET).distinct().collect()]
                 held = [b for b in touched if b in old["folders"]]
                 rows = _open(spark, path, old, held).select(*batch.columns).select("*", bucket).unionByName(rows)
             current = resolve(rows)

@@ -40,6 +40,28 @@ def test_right_after_every_batch_and_replay(spark, tmp_path):
     assert read_from == {folder.rsplit("/", 1)[1] for folder in current_table.folders(spark, path)}
 
 
+def test_only_an_existing_table_makes_a_merge_keep_its_batch(spark, tmp_path):
+    path, batches, plans = f"{tmp_path}/table", _batches(spark, 3), []
+
+    def resolve(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return latest_versions(rows, ["id"], "at", dealt_by=current_table.BUCKET)
+
+    for batch in batches:
+        current_table.merge(batch, path, ["id"], resolve)
+        assert not batch._jdf.storageLevel().useMemory()
+    assert ["InMemoryTableScan" in plan for plan in plans] == [False, True, True]
+    assert rows_of(current_table.read(spark, path)) == _expected(spark, batches)
+
+
+def test_a_first_batch_keeps_null_keys_and_may_be_empty(spark, tmp_path):
+    rows = spark.createDataFrame([(None, 1, "a"), (None, 2, None), (4, 1, "c"), (4, 1, "c"), (5, None, "d")], SCHEMA)
+    for name, batches in {"rows": [rows], "empty": [rows.limit(0), rows], "again": [rows, rows.limit(0), rows]}.items():
+        for batch in batches:
+            current_table.merge_latest(batch, f"{tmp_path}/{name}", ["id"], "at")
+        assert set(map(tuple, current_table.read(spark, f"{tmp_path}/{name}").collect())) == {(None, 2, None), (4, 1, "c"), (5, None, None)}
+
+
 def test_only_touched_buckets_are_written(spark, tmp_path):
     path = f"{tmp_path}/table"
     current_table.merge_latest(spark.range(200).selectExpr("id", "0 as at", "'a' as value"), path, ["id"], "at", buckets=16)
