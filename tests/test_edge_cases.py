@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import random
+import shutil
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import split_by_presence
 from cohortlab.operators import kmeans
 from cohortlab.operators.evaluation import pair_scores
 from cohortlab.operators.ranking import equal_count_bands
-from cohortlab.plans import cohorts, heights, starters
+from cohortlab.plans import audits, cohorts, heights, starters
 from cohortlab.sources import exports
+from cohortlab.sources.tables import load
+from tests.conftest import duck_rows, rows_of
 
 
 def test_typed_parse_keeps_only_well_formed_rows(spark):
@@ -103,3 +108,26 @@ def test_assign_ignores_rows_without_features(spark):
     model = kmeans.fit(df, ["x"], 2)
     got = {r.x: r.cluster for r in model.assign(df).collect()}
     assert got[None] is None and got[1.0] != got[9.0]
+
+
+def test_audit_of_null_keys_unknown_games_and_a_game_with_most_lines(spark, small, tmp_path):
+    box = load(spark, small, "box_scores")
+    busy = load(spark, small, "games").agg(F.min("game_id")).first()[0]
+    kinds = F.pmod(F.xxhash64("game_id", "team_id", "player_id"), F.lit(10))
+    odd = box.withColumns({
+        "game_id": F.when(kinds < 6, busy).when(kinds == 6, -1).when(kinds == 7, None).otherwise(F.col("game_id")),
+        "team_id": F.when(kinds == 8, None).otherwise(F.col("team_id")),
+        "player_id": F.when(kinds == 9, None).otherwise(F.col("player_id")),
+        "ingested_at": F.timestamp_micros(F.xxhash64(*box.columns) % 10**15),  # so that no two lines tie
+    })
+    odd.union(odd.limit(50)).write.parquet(f"{tmp_path}/box_scores.parquet")
+    for name in ("games", "players"):
+        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    got = audits.box_score_audit(spark, str(tmp_path), output=f"{tmp_path}/out")
+    con = duckdb.connect()
+    for name, path in {"box_scores": "box_scores.parquet/*.parquet", "games": "games.parquet", "players": "players.parquet"}.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path}/{path}')")
+    assert rows_of(got) == duck_rows(con, audits.BOX_SCORE_AUDIT_SQL, got.columns)
+    lines = spark.read.parquet(f"{tmp_path}/out/lines")
+    assert lines.columns == [*box.columns, "season", "verdicts", "failed_rules", "state"]
+    assert lines.count() == odd.select("game_id", "team_id", "player_id").distinct().count()

@@ -35,3 +35,11 @@ def test_merging_is_idempotent_and_order_free(spark):
     again = merge_latest(a, late, KEY, "ingested_at")
     assert rows_of(a) == rows_of(b) == rows_of(again)
     assert {(r.game_id, r.pts) for r in a.collect()} == {(1, 11.0), (2, 8.0)}
+
+
+def test_columns_to_deal_by_change_nothing(spark):
+    rows = [(i % 3 or None, i % 2, i % 5 or None, float(i % 7), _t(i % 7 + 1)) for i in range(200)]
+    frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "team_id + 1 as side")
+    expected = rows_of(latest_versions(frame, KEY, "ingested_at"))
+    for dealt_by in ("side", ["side"], ["game_id", "side"]):
+        assert rows_of(latest_versions(frame, KEY, "ingested_at", dealt_by)) == expected

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlab.plans import cohorts, facilitators, heights, ingest, players, starters
+from cohortlab.plans import audits, cohorts, facilitators, heights, ingest, players, starters
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -63,3 +63,15 @@ def test_export_ingest_keeps_parsing_in_the_jvm(spark, small, tmp_path):
     assert "from_csv" in plan
     for name in FORBIDDEN:
         assert name not in plan
+
+
+def test_audit_shuffles_lines_by_game_once(spark, small, tmp_path, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: plans.append(_plan(df)) or write(df)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        audits.box_score_audit(spark, small, output=str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning(game_id") == 1
