box_scores_current: hold the first merge to one pass over the lines

Symptom: To make a new current table, the landed lines were cached in full, scanned for the buckets they touch and read again from the cache.
Evidence: On 0.08 GB the caching stage took 21 task seconds, and no table was there yet for which the buckets could matter.
Fix: The merge that this job shares with the streamed upsert now leaves that out for a new table, since the previous change to it. This commit adds the job's own test, that one scan feeds the written table and merging the same lines again changes nothing, and describes it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 808 -> 727 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 1.79 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4454 -> 3479 s, shuffle 17.51 -> 17.51 GB, spill 13.96 -> 10.23 GB, read 39.23 -> 11.38 GB, longest task 122 -> 129 s, peak JVM execution memory of a task 940 -> 1208 MB; with hot keys, at 1 GB of input CPU 851 -> 735 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 1.78 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -2,10 +2,11 @@
 
 Rows are dealt into buckets by a hash of their key. Merging a batch reads the
 buckets that its keys fall into, writes them anew to a folder of its own, and
-then publishes a version file that names the folder of each bucket. Readers see
-the last version: plain Parquet files with current rows only, however many
-batches went in. Until a version is published nothing of it is visible, so a
-merge may fail at any point and be run again.
+then publishes a version file that names the folder of each bucket. A table's
+first batch has no old rows to meet, so it is written in one pass. Readers see the
+last version: plain Parquet files with current rows only, however many batches
+went in. Until a version is published nothing of it is visible, so a merge may
+fail at any point and be run again.
 
 A version also records the last batch of each stream, and a batch that is
 delivered again changes nothing. If two jobs merge at once, one of them

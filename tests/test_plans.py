@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlab.plans import audits, cohorts, facilitators, heights, ingest, players, starters
+from tests.conftest import rows_of
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -65,13 +66,26 @@ def test_export_ingest_keeps_parsing_in_the_jvm(spark, small, tmp_path):
         assert name not in plan
 
 
-def test_audit_shuffles_lines_by_game_once(spark, small, tmp_path, monkeypatch):
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Plans of the frames that are written during a test."""
     frame, plans = type(spark.range(0)), []
     write = frame.write.fget
     monkeypatch.setattr(frame, "write", property(lambda df: plans.append(_plan(df)) or write(df)))
+    return plans
+
+
+def test_audit_shuffles_lines_by_game_once(spark, small, tmp_path, written):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         audits.box_score_audit(spark, small, output=str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning(game_id") == 1
+    assert len(written) == 1 and written[0].count("Exchange hashpartitioning(game_id") == 1
+
+
+def test_new_current_table_is_written_in_one_pass_over_the_lines(spark, small, tmp_path, written):
+    first = players.box_scores_current(spark, small, output=str(tmp_path))
+    assert len(written) == 1 and written[0].count("FileScan parquet") == 1 and "InMemoryTableScan" not in written[0]
+    again = players.box_scores_current(spark, small, output=str(tmp_path))
+    assert rows_of(again) == rows_of(first)
